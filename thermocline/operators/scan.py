@@ -14,8 +14,8 @@ two levels:
    carry-in that is joined on ``(key, chunk)``.
 
 The chunk width is derived from the data so that one chunk of arrival time holds
-about ``target_rows`` rows over *all* keys; hence no ``(key, chunk)`` partition
-exceeds that, whatever the skew between keys. The summary table has at most one
+about ``target_rows`` rows over *all* keys (for evenly spread arrivals); hence no
+``(key, chunk)`` partition grows with the skew between keys. The summary table has at most one
 row per ``(key, chunk)``; with no key (a global prefix such as a watermark) it has
 one row per chunk, which a single task scans.
 """
@@ -45,17 +45,21 @@ def position_of(df: DataFrame, order_col: str) -> Column:
 def chunk_bounds(df: DataFrame, position: Column, target_rows: int) -> tuple[int, int]:
     """``(low, width)`` so that chunks of ``width`` hold about ``target_rows`` rows.
 
-    One aggregate job returns three numbers (count, min, max); nothing else leaves
-    the executors.
+    The width comes from the spread between the 1st and 99th percentile of the
+    position, so a few far-off values (a zero or millisecond timestamp) do not
+    stretch every chunk; they simply fall into chunks of their own. One aggregate
+    job returns four numbers; nothing else leaves the executors.
     """
-    row = df.agg(F.count(position).alias("n"), F.min(position).alias("lo"),
-                 F.max(position).alias("hi")).first()
-    n, lo, hi = row["n"], row["lo"], row["hi"]
+    row = df.agg(F.count(position).alias("n"),
+                 F.percentile_approx(position, [0.01, 0.99], 1000).alias("q"),
+                 F.min(position).alias("lo")).first()
+    n = row["n"]
     if not n:
         return 0, 1
-    chunks = max(1, -(-n // target_rows))
-    width = max(1, (hi - lo) // chunks + 1)
-    return int(lo), int(width)
+    q_lo, q_hi = row["q"]
+    chunks = max(1, -(-int(n * 0.98) // target_rows))
+    width = max(1, (q_hi - q_lo) // chunks + 1)
+    return int(q_lo), int(width)
 
 
 class KeyedScan:
