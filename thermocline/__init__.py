@@ -20,3 +20,21 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's Python functions to executors inside the task closures.
+
+    Python UDFs, ``mapInPandas`` functions and stateful processors defined here are
+    then serialized by value, so executors need not have the package installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

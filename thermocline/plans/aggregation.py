@@ -44,8 +44,3 @@ FROM r GROUP BY id
 def approx_median_temperature(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per sensor: exact reading count and a median temperature within 1/accuracy rank error."""
     return A.approx_median_per_key(readings(spark, data_dir), "id", "temperature", accuracy)
-
-
-USER_AGGREGATE_AVERAGE_SQL = """
-SELECT id, avg(temperature) AS avg_temp FROM readings WHERE id IS NOT NULL GROUP BY id
-"""
