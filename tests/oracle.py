@@ -22,7 +22,11 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
     for c, t in zip(rel.columns, rel.types):
         q = '"' + c.replace('"', '""') + '"'
         cols.append(f"epoch_us({q}) AS {q}" if "TIMESTAMP" in str(t) else q)
-    return con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").df()
+    pdf = con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").df()
+    for c in pdf.columns:
+        if pd.api.types.is_integer_dtype(pdf[c]) or (pdf[c].dtype == float and pdf[c].isna().all()):
+            pdf[c] = pdf[c].astype("Int64")
+    return pdf
 
 
 def spark_rows(spark_df) -> pd.DataFrame:
@@ -30,7 +34,11 @@ def spark_rows(spark_df) -> pd.DataFrame:
     from pyspark.sql import functions as F
     cols = [F.unix_micros(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp"
             else F.col(f.name) for f in spark_df.schema.fields]
-    return spark_df.select(*cols).toPandas()
+    pdf = spark_df.select(*cols).toPandas()
+    for f in spark_df.schema.fields:
+        if f.dataType.typeName() in ("long", "integer", "short", "byte", "timestamp"):
+            pdf[f.name] = pdf[f.name].astype("Int64")
+    return pdf
 
 
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
