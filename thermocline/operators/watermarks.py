@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import event_time_ok
@@ -85,3 +85,30 @@ def watermark_frame(df: DataFrame, delay_s: float, field: str = "timestamp",
     x = arrival_watermark(v, ev, int(round(delay_s * MICROS)), order, advances, target_rows=target_rows)
     return (x.withColumn("event_ts", F.timestamp_seconds(F.col(field)))
             .withColumn("watermark", F.timestamp_micros(F.col("watermark_us"))))
+
+
+def window_firings(classified: DataFrame, size_us: int, key: str = "id", time: str = "timestamp",
+                   value: str = "temperature", order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Window results of classified rows: the on-time firing and one firing per late row.
+
+    Firing 0 covers a window's ``on_time`` rows (time of the last arrival, minimum
+    value). Each ``late_update`` row, in arrival order, fires again over all
+    accepted rows arrived so far: its own time and the running minimum. Windows
+    are small (one key, one window), so the running minimum is a plain window.
+    """
+    accepted = classified.filter(F.col("class") != TOO_LATE)
+    arrival = F.struct(*[F.col(c) for c in order])
+    on_time = (accepted.filter(F.col("class") == ON_TIME)
+               .groupBy(key, "window_start_us")
+               .agg(F.max_by(F.col(time), arrival).alias(time), F.min(value).alias(value))
+               .withColumn("firing", F.lit(0)))
+    w = Window.partitionBy(key, "window_start_us").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    late = (accepted
+            .withColumn("_min", F.min(value).over(w))
+            .withColumn("firing", F.sum((F.col("class") == LATE_UPDATE).cast("int")).over(w))
+            .filter(F.col("class") == LATE_UPDATE)
+            .select(key, "window_start_us", time, F.col("_min").alias(value), "firing"))
+    both = on_time.unionByName(late)
+    return both.select(key, F.timestamp_micros("window_start_us").alias("window_start"),
+                       F.timestamp_micros(F.col("window_start_us") + size_us).alias("window_end"),
+                       F.col("firing").cast("int"), time, value)

@@ -8,7 +8,7 @@ watermark of a row is the highest event time among earlier arrivals
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import event_time_ok
@@ -20,10 +20,6 @@ from thermocline.sources.tables import readings
 US = WM.MICROS
 
 
-def _arrival() -> F.Column:
-    return F.struct(*[F.col(c) for c in ARRIVAL])
-
-
 # --------------------------------------------------------------------------- watermarks
 
 def bounded_watermark(spark: SparkSession, data_dir: str, delay_s: float = 1.0) -> DataFrame:
@@ -104,20 +100,7 @@ def late_window_minimum(spark: SparkSession, data_dir: str, size_s: int = 5, del
     that are left out (see :func:`late_rows_output`).
     """
     x = _classified(spark, data_dir, size_s, delay_s, lateness_s)
-    accepted = x.filter(F.col("class") != WM.TOO_LATE)
-    on_time = (accepted.filter(F.col("class") == WM.ON_TIME)
-               .groupBy("id", "window_start_us").agg(*W.last_min("timestamp", "temperature"))
-               .withColumn("firing", F.lit(0)))
-    w = Window.partitionBy("id", "window_start_us").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
-    late = (accepted
-            .withColumn("_min", F.min("temperature").over(w))
-            .withColumn("firing", F.sum((F.col("class") == WM.LATE_UPDATE).cast("int")).over(w))
-            .filter(F.col("class") == WM.LATE_UPDATE)
-            .select("id", "window_start_us", "timestamp", F.col("_min").alias("temperature"), "firing"))
-    both = on_time.unionByName(late)
-    return both.select("id", F.timestamp_micros("window_start_us").alias("window_start"),
-                       F.timestamp_micros(F.col("window_start_us") + size_s * US).alias("window_end"),
-                       F.col("firing").cast("int"), "timestamp", "temperature")
+    return WM.window_firings(x, size_s * US)
 
 
 _CLASSIFIED_SQL = """
