@@ -52,16 +52,24 @@ def utf16_length(col: Column | str) -> Column:
 def java_string_hash(col: Column | str) -> Column:
     """Java's ``String.hashCode()``: sum of UTF-16 units times powers of 31, as int32.
 
-    The string is encoded as UTF-16BE, cut into four-hex-digit units and folded as
-    ``h = (31 * h + unit) mod 2^32`` in a long; the result is then read as a signed
-    32-bit value. Empty gives 0, null gives null.
+    The string is folded code point by code point as ``h = (31 * h + unit) mod 2^32``
+    in a long; a code point above U+FFFF contributes its two UTF-16 surrogate units.
+    The result is read as a signed 32-bit value. Empty gives 0, null gives null.
     """
-    units = F.regexp_extract_all(F.hex(F.encode(_c(col), "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    folded = F.aggregate(
-        units, F.lit(0).cast("long"),
-        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("long"), F.lit(4294967296)))
+    s = _c(col)
+    m = F.lit(4294967296)
+
+    def step(h: Column, cp: Column) -> Column:
+        v = cp - 65536
+        high = F.lit(0xD800) + F.shiftright(v, 10)
+        low = F.lit(0xDC00) + F.pmod(v, F.lit(1024))
+        pair = F.pmod(F.pmod(h * 31 + high, m) * 31 + low, m)
+        return F.when(cp < 65536, F.pmod(h * 31 + cp, m)).otherwise(pair)
+
+    code_points = F.transform(F.split(s, "", -1), lambda c: F.ascii(c).cast("long"))
+    folded = F.aggregate(code_points, F.lit(0).cast("long"), step)
     signed = F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
-    return F.when(_c(col).isNull(), F.lit(None)).otherwise(signed.cast("int"))
+    return F.when(s.isNull(), F.lit(None)).otherwise(signed.cast("int"))
 
 
 def saturating_int(col: Column) -> Column:

@@ -7,10 +7,10 @@ Python where a job needs custom logic. All of them move data as Arrow batches.
 * :class:`SplitTableFunction` is a Python UDTF (``LATERAL f(col)`` in SQL).
 * :class:`AggregateFunction` and :class:`TableAggregateFunction` are accumulator
   protocols (create, accumulate, merge, result/emit). :func:`aggregate_by_key`
-  and :func:`flat_aggregate_by_key` run them in two phases: every input partition
-  accumulates its own rows per key (``mapInPandas``), and only those partial
-  accumulators - at most one per key and partition - are shuffled and merged. A
-  hot key therefore never sends all its rows to one Python worker.
+  and :func:`flat_aggregate_by_key` run them in two phases: every Arrow batch of
+  every input partition is reduced to one accumulator per key (``mapInPandas``),
+  and only those partial accumulators are shuffled by key and merged. A hot key
+  therefore never sends all its rows to one Python worker.
 """
 
 from __future__ import annotations
@@ -112,6 +112,16 @@ class AggregateFunction:
     def result(self, acc: tuple) -> Any:
         raise NotImplementedError
 
+    def partial(self, pdf: pd.DataFrame, key: str, value: str) -> pd.DataFrame:
+        """Accumulators of one batch, one row per key (override to vectorize).
+
+        The default folds each key's values with :meth:`accumulate`.
+        """
+        names = [n for n, _ in self.accumulator]
+        rows = [(k, *self.accumulate(self.create(), vals))
+                for k, vals in pdf.groupby(key, sort=False, dropna=True)[value]]
+        return pd.DataFrame(rows, columns=[key, *names])
+
 
 class TableAggregateFunction(AggregateFunction):
     """A user aggregate that emits several rows per key; ``emit`` returns a list of row tuples."""
@@ -141,6 +151,11 @@ class AverageTemperature(AggregateFunction):
     def result(self, acc: tuple) -> Any:
         return None if acc[1] == 0 else acc[0] / acc[1]
 
+    def partial(self, pdf: pd.DataFrame, key: str, value: str) -> pd.DataFrame:
+        g = pdf.groupby(key, sort=False, dropna=True)[value]
+        return pd.DataFrame({"sum": g.sum(min_count=0).astype("float64"),
+                             "count": g.count().astype("int64")}).rename_axis(key).reset_index()
+
 
 class TopTwoTemperatures(TableAggregateFunction):
     """Two slots starting at the lowest double; emits ``(first, 1)`` and ``(second, 2)``.
@@ -169,59 +184,69 @@ class TopTwoTemperatures(TableAggregateFunction):
     def emit(self, acc: tuple) -> list[tuple]:
         return [(acc[0], 1), (acc[1], 2)]
 
+    def partial(self, pdf: pd.DataFrame, key: str, value: str) -> pd.DataFrame:
+        v = pdf[[key, value]].dropna().sort_values(value, ascending=False, kind="stable")
+        v["_r"] = v.groupby(key, sort=False).cumcount()
+        top = v[v["_r"] < 2].pivot_table(index=key, columns="_r", values=value, aggfunc="first")
+        out = pd.DataFrame({key: top.index,
+                            "first": top.get(0, pd.Series(dtype="float64")).to_numpy(dtype="float64"),
+                            "second": top.get(1, pd.Series(LOWEST_DOUBLE, index=top.index))
+                            .fillna(LOWEST_DOUBLE).to_numpy(dtype="float64")})
+        return out
+
 
 def _ddl(fields: Sequence[tuple[str, str]]) -> str:
     return ", ".join(f"`{n}` {t}" for n, t in fields)
 
 
 def _partial(df: DataFrame, key: str, value: str, fn: AggregateFunction) -> DataFrame:
+    """Phase 1: accumulators per key for every Arrow batch of every input partition."""
     key_type = df.schema[key].dataType.simpleString()
     schema = f"`{key}` {key_type}, " + _ddl(fn.accumulator)
 
     def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[Any, tuple] = {}
         for pdf in batches:
-            for k, vals in pdf.groupby(key, sort=False, dropna=True)[value]:
-                accs[k] = fn.accumulate(accs.get(k, fn.create()), vals)
-        if accs:
-            names = [n for n, _ in fn.accumulator]
-            rows = [(k, *a) for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=[key, *names])
+            part = fn.partial(pdf, key, value)
+            if len(part):
+                yield part
 
     return df.select(key, value).filter(F.col(key).isNotNull()).mapInPandas(accumulate, schema)
 
 
-def aggregate_by_key(df: DataFrame, key: str, value: str, fn: AggregateFunction,
-                     out: str = "result") -> DataFrame:
-    """Run a user aggregate per key in two phases (partial per partition, then merge)."""
+def _merged(df: DataFrame, key: str, value: str, fn: AggregateFunction, finish, schema: str) -> DataFrame:
+    """Phase 2: partial accumulators shuffled by key, merged and finished per partition."""
     names = [n for n, _ in fn.accumulator]
-    key_type = df.schema[key].dataType.simpleString()
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        parts = pd.concat(frames, ignore_index=True)
+        rows = []
+        for k, g in parts.groupby(key, sort=False):
+            acc = fn.create()
+            for r in g[names].itertuples(index=False, name=None):
+                acc = fn.merge(acc, r)
+            rows.extend(finish(k, acc))
+        yield pd.DataFrame(rows, columns=[c.split()[0].strip("`") for c in schema.split(", ")])
+
+    return _partial(df, key, value, fn).repartition(n, key).mapInPandas(merge_partition, schema)
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = fn.create()
-        for row in pdf[names].itertuples(index=False, name=None):
-            acc = fn.merge(acc, row)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [fn.result(acc)]})
 
-    return (_partial(df, key, value, fn).groupBy(key)
-            .applyInPandas(finish, f"`{key}` {key_type}, `{out}` {fn.result_type}"))
+def aggregate_by_key(df: DataFrame, key: str, value: str, fn: AggregateFunction,
+                     out: str = "result") -> DataFrame:
+    """Run a user aggregate per key in two phases (partial per batch, then merge per key)."""
+    key_type = df.schema[key].dataType.simpleString()
+    return _merged(df, key, value, fn, lambda k, acc: [(k, fn.result(acc))],
+                   f"`{key}` {key_type}, `{out}` {fn.result_type}")
 
 
 def flat_aggregate_by_key(df: DataFrame, key: str, value: str, fn: TableAggregateFunction) -> DataFrame:
     """Run a user table aggregate per key in two phases; several output rows per key."""
-    names = [n for n, _ in fn.accumulator]
     key_type = df.schema[key].dataType.simpleString()
-    outs = [n for n, _ in fn.output]
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = fn.create()
-        for row in pdf[names].itertuples(index=False, name=None):
-            acc = fn.merge(acc, row)
-        rows = fn.emit(acc)
-        return pd.DataFrame([(pdf[key].iloc[0], *r) for r in rows], columns=[key, *outs])
-
-    return (_partial(df, key, value, fn).groupBy(key)
-            .applyInPandas(finish, f"`{key}` {key_type}, " + _ddl(fn.output)))
+    return _merged(df, key, value, fn, lambda k, acc: [(k, *r) for r in fn.emit(acc)],
+                   f"`{key}` {key_type}, " + _ddl(fn.output))
 
 
 def grouped_agg_udf(fn: AggregateFunction) -> Callable[..., Column]:
