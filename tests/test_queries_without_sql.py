@@ -130,11 +130,12 @@ def test_topic_jobs_match_python(spark, sf001):
 def test_landing_ingest_partitions_every_line(spark, sf001, tmp_path):
     out = str(tmp_path / "landing")
     readings_out = ingest.landing_csv_ingest(spark, sf001, out_dir=out)
-    quarantine = spark.read.parquet(out + "/quarantine")
+    quarantine = ingest.read_quarantine(spark, out + "/staged/status=quarantine")
     total = reading_lines(spark, sf001).count()
     assert readings_out.count() + quarantine.count() == total
     assert readings_out.select("line_no").union(quarantine.select("line_no")).distinct().count() == total
-    assert any(d.startswith("event_date=") for d in os.listdir(out + "/readings"))
+    assert any(d.startswith("event_date=") for d in os.listdir(out + "/staged/status=valid"))
+    assert quarantine.filter("line IS NULL").count() == 0
     pdf = reading_lines(spark, sf001).toPandas()
     want = {int(n) for n, line in zip(pdf["line_no"], pdf["line"]) if parse_line(line) is not None}
     assert {r.line_no for r in readings_out.select("line_no").collect()} == want

@@ -13,6 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from thermocline import schema as S
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, which
+    then also runs every per-row step before the first shuffle. Such a scan is
+    repartitioned round-robin over the default parallelism; a large table already
+    has at least that many splits and is returned unchanged (no extra shuffle).
+    """
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(target)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -24,22 +41,22 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings: seq, id, timestamp (epoch s), temperature, arrived_at."""
-    return spark.read.schema(S.READING_SCHEMA).parquet(table_path(data_dir, "readings"))
+    return spread(spark.read.schema(S.READING_SCHEMA).parquet(table_path(data_dir, "readings")))
 
 
 def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw landed CSV lines: line_no, file_name, arrived_at, line."""
-    return spark.read.schema(S.LINE_SCHEMA).parquet(table_path(data_dir, "reading_lines"))
+    return spread(spark.read.schema(S.LINE_SCHEMA).parquet(table_path(data_dir, "reading_lines")))
 
 
 def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded records of the topic ``sensor`` in the stream reader's schema."""
-    return spark.read.schema(S.TOPIC_SCHEMA).parquet(table_path(data_dir, "sensor_messages"))
+    return spread(spark.read.schema(S.TOPIC_SCHEMA).parquet(table_path(data_dir, "sensor_messages")))
 
 
 def word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of text files: line_no, file_name, line."""
-    return spark.read.schema(S.WORD_LINE_SCHEMA).parquet(table_path(data_dir, "word_lines"))
+    return spread(spark.read.schema(S.WORD_LINE_SCHEMA).parquet(table_path(data_dir, "word_lines")))
 
 
 def sensor_temp(spark: SparkSession, data_dir: str) -> DataFrame:
