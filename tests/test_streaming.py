@@ -107,3 +107,27 @@ def test_side_channels_stream(spark, data, tmp_path):
     want = data.filter("temperature IS NOT NULL").select(
         "seq", F.when(F.col("temperature") >= 30.0, "main").otherwise("low-temp").alias("channel"))
     same_rows(jobs.side_channels_result(spark, land.out), want)
+
+
+def test_keyed_state_stream_matches_batch_snapshot(spark, data, tmp_path):
+    land = Landing(spark, data, str(tmp_path))
+    land.run_in_two_parts(lambda s, o, c: jobs.run_keyed_state(spark, s, o, c))
+    valid = data.filter("id IS NOT NULL AND temperature IS NOT NULL")
+    passed = jobs.append_result(spark, land.out)
+    same_rows(passed, valid.select("seq", "id", "timestamp", "temperature"))
+    same_rows(jobs.keyed_state_result(spark, land.ck), R.keyed_state_snapshot(valid))
+
+
+def test_event_timers_stream(spark, data, tmp_path):
+    from thermocline.operators.alerts import event_timers
+    from thermocline.functions.text import event_time_ok
+    land = Landing(spark, data, str(tmp_path))
+    land.run_in_two_parts(lambda s, o, c: jobs.run_event_timers(spark, s, o, c))
+    got = jobs.append_result(spark, land.out)
+    batch = event_timers(data.filter(F.col("id").isNotNull() & event_time_ok("timestamp")))
+    same_rows(got.filter("channel = 'side'"), batch.filter("channel = 'side'"))
+    fired = got.filter("channel = 'timer'").select("id", "fire_time")
+    assert fired.count() > 0
+    # Every fired timer is one the batch form registers; a registration that arrives after
+    # the watermark passed its time fires at once, so such a late duplicate may fire again.
+    assert fired.distinct().exceptAll(batch.filter("channel = 'timer'").select("id", "fire_time")).count() == 0

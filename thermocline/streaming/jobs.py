@@ -286,3 +286,54 @@ def late_windows_result(spark: SparkSession, out: str, size_s: int = 5) -> DataF
 def late_rows_result(spark: SparkSession, out: str) -> DataFrame:
     """The late output of :func:`run_late_windows`."""
     return core.read_epochs(spark, f"{out}/late").drop("epoch")
+
+
+# --------------------------------------------------------------------------- keyed state and timers
+
+def run_keyed_state(spark: SparkSession, source: str, out: str, checkpoint: str, marker: str = "sensor_1",
+                    max_files: int | None = None) -> None:
+    """The state-demo reduce as a stream: readings pass through; state stays in the checkpoint."""
+    core.use_rocksdb(spark)
+    s = (_readings(spark, source, max_files)
+         .filter(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+         .select("id", "seq", "timestamp", "temperature", "arrived_at"))
+    out_df = s.groupBy("id").transformWithStateInPandas(
+        processors.KeyedStateDemo(marker), "seq long, id string, timestamp long, temperature double",
+        "Append", "None")
+    core.run_available(out_df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+def keyed_state_result(spark: SparkSession, checkpoint: str, marker: str = "sensor_1") -> DataFrame:
+    """The final keyed state read from the checkpoint with the state data source."""
+    def var(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+
+    count = var("count").select(F.col("key.id").alias("id"), F.col("value.n").alias("readings"))
+    value = var("value").select(F.col("key.id").alias("id"), F.col("value.v").alias("value_state"))
+    entries = (var("entries").filter(F.col("user_map_key.k") == marker)
+               .select(F.col("key.id").alias("id"), F.col("user_map_value.v").alias(f"map_{marker}")))
+    reduced = var("reduced").select(F.col("key.id").alias("id"),
+                                    F.col("value.timestamp").alias("reduced_timestamp"),
+                                    F.col("value.temperature").alias("reduced_temperature"))
+    return (count.join(value, "id", "left").join(entries, "id", "left").join(reduced, "id", "left")
+            .select("id", "readings", "value_state", f"map_{marker}", "reduced_timestamp", "reduced_temperature"))
+
+
+def run_event_timers(spark: SparkSession, source: str, out: str, checkpoint: str, delay_s: float = 1.0,
+                     max_files: int | None = None) -> None:
+    """Side output of ids plus event-time timers per (id, time + delay) kept in keyed state.
+
+    The watermark is defined on the event-time column, which is then dropped and
+    the time carried as a number, so rows behind the watermark still reach the
+    processor (every reading goes to the side output) while timers follow it.
+    """
+    core.use_rocksdb(spark)
+    s = (_readings(spark, source, max_files)
+         .filter(F.col("id").isNotNull() & event_time_ok("timestamp"))
+         .select("id", "seq", "timestamp", "arrived_at", F.timestamp_seconds("timestamp").alias("ts"))
+         .withWatermark("ts", "0 seconds")
+         .drop("ts"))
+    out_df = s.groupBy("id").transformWithStateInPandas(
+        processors.EventTimers(int(delay_s * 1000)), "channel string, seq long, id string, fire_time timestamp",
+        "Append", "EventTime")
+    core.run_available(out_df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
