@@ -33,6 +33,10 @@ DEFAULT_CHUNK_ROWS = 1 << 20
 
 CHUNK = "_chunk"
 
+#: Session setting that overrides the default rows per chunk (tune it to the
+#: memory of one task; smaller values also exercise the multi-chunk path).
+CHUNK_ROWS_CONF = "thermocline.scan.chunkRows"
+
 
 def position_of(df: DataFrame, order_col: str) -> Column:
     """A numeric position for chunking: microseconds for timestamps, else the value."""
@@ -74,6 +78,8 @@ class KeyedScan:
                  target_rows: int = DEFAULT_CHUNK_ROWS, bounds: tuple[int, int, int] | None = None):
         self.keys = list(keys)
         self.order = list(order)
+        if target_rows == DEFAULT_CHUNK_ROWS:
+            target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
         pos = position_of(df, self.order[0])
         lo, width, chunks = bounds if bounds is not None else chunk_bounds(df, pos, target_rows)
         #: All rows fit in one chunk: no carry-in exists, so the summary is never built.
