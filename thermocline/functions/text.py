@@ -49,14 +49,13 @@ def utf16_length(col: Column | str) -> Column:
 
 # --------------------------------------------------------------------------- hash
 
-def java_string_hash(col: Column | str) -> Column:
-    """Java's ``String.hashCode()``: sum of UTF-16 units times powers of 31, as int32.
+def _hash_fold(col: Column | str, finish) -> Column:
+    """Fold a string's UTF-16 units into ``h = (31 * h + unit) mod 2^32``, then ``finish(h)``.
 
-    The string is folded code point by code point as ``h = (31 * h + unit) mod 2^32``
-    in a long; a code point above U+FFFF contributes its two UTF-16 surrogate units.
-    The result is read as a signed 32-bit value. Empty gives 0, null gives null.
+    The fold runs code point by code point; a code point above U+FFFF contributes
+    its two surrogate units. ``finish`` sees the folded value once, so whatever it
+    derives is computed inside the same expression without repeating the fold.
     """
-    s = _c(col)
     m = F.lit(4294967296)
 
     def step(h: Column, cp: Column) -> Column:
@@ -66,10 +65,20 @@ def java_string_hash(col: Column | str) -> Column:
         pair = F.pmod(F.pmod(h * 31 + high, m) * 31 + low, m)
         return F.when(cp < 65536, F.pmod(h * 31 + cp, m)).otherwise(pair)
 
-    code_points = F.transform(F.split(s, "", -1), lambda c: F.ascii(c).cast("long"))
-    folded = F.aggregate(code_points, F.lit(0).cast("long"), step)
-    signed = F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
-    return F.when(s.isNull(), F.lit(None)).otherwise(signed.cast("int"))
+    code_points = F.transform(F.split(_c(col), "", -1), lambda c: F.ascii(c).cast("long"))
+    return F.aggregate(code_points, F.lit(0).cast("long"), step, finish)
+
+
+def _signed32(h: Column) -> Column:
+    return F.when(h >= 2147483648, h - 4294967296).otherwise(h)
+
+
+def java_string_hash(col: Column | str) -> Column:
+    """Java's ``String.hashCode()``: sum of UTF-16 units times powers of 31, as int32.
+
+    Empty gives 0, null gives null.
+    """
+    return _hash_fold(col, lambda h: _signed32(h).cast("int"))
 
 
 def saturating_int(col: Column) -> Column:
@@ -91,8 +100,8 @@ def saturating_long(col: Column) -> Column:
 
 
 def scaled_hash(col: Column | str, factor: float = 1.23) -> Column:
-    """``(int)(hashCode(id) * factor)``: a string hash scaled and truncated to int32."""
-    return saturating_int(java_string_hash(col).cast("double") * F.lit(float(factor)))
+    """``(int)(hashCode(id) * factor)``: a string hash scaled and truncated to int32 (saturating)."""
+    return _hash_fold(col, lambda h: saturating_int(_signed32(h).cast("double") * F.lit(float(factor))))
 
 
 # --------------------------------------------------------------------------- numbers as text

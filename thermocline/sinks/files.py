@@ -21,9 +21,10 @@ def hour_bucket(col: Column | str, pattern: str = "yyyy-MM-dd--HH") -> Column:
 def write_text_buckets(df: DataFrame, path: str, bucket: str = "bucket", line: str = "line") -> None:
     """Write ``line`` as UTF-8 text, one folder ``bucket=<value>`` per bucket.
 
-    Rows are clustered by bucket first, so each task writes few, large files.
+    Rows are rebalanced by bucket first, so each task writes few, large files;
+    adaptive execution splits a bucket that holds far more rows than the others.
     """
-    (df.select(bucket, line).repartition(bucket)
+    (df.select(bucket, line).hint("rebalance", bucket)
      .write.mode("errorifexists").partitionBy(bucket).text(path))
 
 
