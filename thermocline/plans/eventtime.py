@@ -15,6 +15,7 @@ from thermocline.functions.text import event_time_ok
 from thermocline.operators import watermarks as WM
 from thermocline.operators import windows as W
 from thermocline.schema import ARRIVAL
+from thermocline.session import use_utc
 from thermocline.sources.tables import readings
 
 US = WM.MICROS
@@ -153,6 +154,7 @@ FROM c WHERE class = 'too_late'
 def lateness_report(spark: SparkSession, data_dir: str, size_s: int = 5, delay_s: float = 1.0,
                     lateness_s: int = 60) -> DataFrame:
     """Readings per event-time hour and lateness class, to monitor feed delay."""
+    use_utc(spark)
     x = _classified(spark, data_dir, size_s, delay_s, lateness_s)
     hour = F.date_trunc("hour", F.timestamp_seconds("timestamp"))
     return x.groupBy(hour.alias("hour"), "class").agg(F.count(F.lit(1)).alias("rows"))

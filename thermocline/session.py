@@ -42,21 +42,23 @@ def apply_conf(spark: SparkSession) -> None:
         spark.conf.set(k, BASE_CONF[k])
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Interpret timestamps in UTC: hour buckets, dates and hour truncation are defined in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the ``spark.checkpoint.dir`` setting of the session. When that is unset the
     folder falls back to ``<spark.sql.warehouse.dir>/_thermocline`` (the warehouse is
-    the cluster's shared table store) and the setting is filled in, so later
-    ``DataFrame.checkpoint()`` calls land in the same place.
+    the cluster's shared table store), which also becomes the context's checkpoint
+    folder, so later ``DataFrame.checkpoint()`` calls land in the same place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_thermocline"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
