@@ -58,12 +58,18 @@ def brute_rise_alerts(pdf: pd.DataFrame, interval_us: int = 10_000_000) -> set:
     return out
 
 
-def test_rise_alert_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("chunk_rows", [None, "61"])
+def test_rise_alert_matches_brute_force(spark, sf001, chunk_rows):
     r = readings(spark, sf001).filter("id IS NOT NULL AND temperature IS NOT NULL")
     pdf = r.selectExpr("id", "seq", "temperature", "arrived_at", "unix_micros(arrived_at) AS clock").toPandas()
     want = brute_rise_alerts(pdf)
-    got = alerts.temperature_rise_alert(spark, sf001).selectExpr(
-        "id", "unix_micros(armed_at) AS a", "unix_micros(fired_at) AS f").collect()
+    if chunk_rows:
+        spark.conf.set("thermocline.scan.chunkRows", chunk_rows)
+    try:
+        got = alerts.temperature_rise_alert(spark, sf001).selectExpr(
+            "id", "unix_micros(armed_at) AS a", "unix_micros(fired_at) AS f").collect()
+    finally:
+        spark.conf.unset("thermocline.scan.chunkRows")
     assert {(x.id, x.a, x.f) for x in got} == want
     assert len(got) == len(want) > 0
 
