@@ -10,6 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from thermocline.functions.text import java_split
 from thermocline.operators import aggregates as A
 from thermocline.operators import rolling as R
 from thermocline.sources.tables import readings, sensor_temp
@@ -131,3 +132,20 @@ def test_event_timers_stream(spark, data, tmp_path):
     # Every fired timer is one the batch form registers; a registration that arrives after
     # the watermark passed its time fires at once, so such a late duplicate may fire again.
     assert fired.distinct().exceptAll(batch.filter("channel = 'timer'").select("id", "fire_time")).count() == 0
+
+
+def test_text_files_batch_and_stream_word_counts(spark, sf001, tmp_path):
+    from thermocline.plans.words import word_count
+    from thermocline.sources.landing import read_landing_text, stream_landing_text
+    from thermocline.sources.tables import word_lines
+    lines = word_lines(spark, sf001)
+    folder = str(tmp_path / "text")
+    lines.select("line").repartition(3).write.text(folder)
+    batch = word_count(read_landing_text(spark, folder))
+    same_rows(batch, word_count(lines))
+    stream = stream_landing_text(spark, folder, max_files_per_trigger=1)
+    agg = stream.select(F.explode(java_split("line", " ")).alias("word")).groupBy("word").count()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    from thermocline.streaming import core
+    core.run_available(agg.writeStream.outputMode("update").foreachBatch(core.epoch_writer(out)), ck)
+    same_rows(core.latest_per_key(spark, out, ["word"]).select("word", "count"), batch)

@@ -15,9 +15,9 @@ from thermocline.functions.text import parse_exact_csv_fields, parse_reading_fie
 
 
 def read_landing_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the CSV files of a landing folder, with their file name (explicit schema)."""
+    """One row per line of the text files of a folder, with the file's path."""
     return (spark.read.format("text").load(path)
-            .select(F.col("value").alias("line"), F.input_file_name().alias("file_name")))
+            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name")))
 
 
 def stream_landing_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
