@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thermocline.plans import delivery
 from thermocline.sinks import clients, files
+from thermocline.sinks.upsert import latest_per_key
 from thermocline.sources.tables import readings
 
 # The fake clients below run inside executor tasks; ship them with the closures.
@@ -137,3 +138,27 @@ def test_upsert_job_is_idempotent(spark, sf001, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.select("id").distinct().count() == a.count()
     assert a.filter(F.col("id").isNull()).count() == 0
+
+
+def test_landing_fanout_feeds_every_sink_from_one_parse(spark, sf001, tmp_path):
+    from thermocline.plans import ingest
+    db, kv, idx = (str(tmp_path / n) for n in ("db", "kv", "idx"))
+    for d in (db, kv, idx):
+        os.makedirs(d)
+    table = ingest.landing_fanout_sinks(
+        spark, sf001, out_dir=str(tmp_path / "fanout"),
+        connect_db=functools.partial(RecordingConnection, db, frozenset()),
+        connect_hash=functools.partial(RecordingClient, kv),
+        connect_index=functools.partial(RecordingClient, idx))
+    staged = spark.read.parquet(str(tmp_path / "fanout" / "staged" / "status=valid"))
+    latest = {r.id: r.temperature for r in latest_per_key(staged, order=("arrived_at", "line_no")).collect()}
+    upserted = {p[0]: p[1] for sql, p in _read_log(db) if sql.startswith("INSERT")}
+    assert upserted == latest
+    hashed = {}
+    for _, (_, mapping) in _read_log(kv):
+        hashed.update(mapping)
+    assert set(hashed) == set(latest)
+    docs = {a["_id"] for _, actions in _read_log(idx) for a in actions}
+    assert docs == {str(r.line_no) for r in staged.select("line_no").collect()}
+    final = {r.id: r.temperature for r in table.collect()}
+    assert all(final[k] == v for k, v in latest.items())
