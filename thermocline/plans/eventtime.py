@@ -238,10 +238,8 @@ def event_session_delta_fold(spark: SparkSession, data_dir: str, gap_s: float =
     x = _event_rows(spark, data_dir, delay_s)
     kept = x.filter(F.col("watermark_us").isNull() | (F.col("watermark_us") < F.col("_ev") + F.lit(gap)))
     s = W.sessionize(kept, "id", "_ev", gap)
-    folded = W.fold_in_order(s, ["id", "session_start"], ARRIVAL, ["timestamp", "temperature"],
-                             W.delta_reducer())
-    ends = s.groupBy("id", "session_start").agg(F.max("_ev").alias("_last"))
-    out = folded.join(ends, ["id", "session_start"])
+    out = W.fold_in_order(s, ["id", "session_start"], ARRIVAL, ["timestamp", "temperature"],
+                          W.delta_reducer(), extra=[F.max("_ev").alias("_last")])
     return out.select("id", F.timestamp_micros("session_start").alias("session_start"),
                       F.timestamp_micros(F.col("_last") + gap).alias("session_end"),
                       F.col("_acc.timestamp").alias("timestamp"),
