@@ -66,6 +66,18 @@ def chunk_bounds(df: DataFrame, position: Column, target_rows: int) -> tuple[int
     return int(q_lo), int(width), (1 if n <= target_rows else chunks + 1)
 
 
+def resolve_chunk_rows(df: DataFrame, target_rows: int = DEFAULT_CHUNK_ROWS) -> int:
+    """``target_rows``, or the session's :data:`CHUNK_ROWS_CONF` when left at the default."""
+    if target_rows == DEFAULT_CHUNK_ROWS:
+        return int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
+    return target_rows
+
+
+def scan_bounds(df: DataFrame, order_col: str, target_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int, int]:
+    """Chunk bounds of ``df`` along ``order_col``, to share between scans of the same rows."""
+    return chunk_bounds(df, position_of(df, order_col), resolve_chunk_rows(df, target_rows))
+
+
 class KeyedScan:
     """Rows tagged with a chunk of arrival time, plus helpers for the two-level prefix.
 
@@ -78,8 +90,7 @@ class KeyedScan:
                  target_rows: int = DEFAULT_CHUNK_ROWS, bounds: tuple[int, int, int] | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        if target_rows == DEFAULT_CHUNK_ROWS:
-            target_rows = int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
+        target_rows = resolve_chunk_rows(df, target_rows)
         pos = position_of(df, self.order[0])
         lo, width, chunks = bounds if bounds is not None else chunk_bounds(df, pos, target_rows)
         #: All rows fit in one chunk: no carry-in exists, so the summary is never built.
