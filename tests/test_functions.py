@@ -27,7 +27,7 @@ def test_java_split_edges(spark):
     assert got["x y"] == ["x", "y"]
 
 
-def test_java_split_matches_reference_rule(spark):
+def test_java_split_matches_plain_python_split(spark):
     rnd = random.Random(7)
     values = ["".join(rnd.choice("ab_ ") for _ in range(rnd.randint(0, 8))) for _ in range(300)]
     rows = _col(spark, values).select("s", X.java_split("s", "_").alias("t")).collect()

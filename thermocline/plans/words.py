@@ -63,5 +63,5 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005
     return approx_distinct(tokens(word_lines(spark, data_dir)), "word", rsd, "distinct_words")
 
 
-#: Exact distinct-token count, the reference for the estimate's error bound.
+#: Exact distinct-token count, against which the estimate's error bound is measured.
 EXACT_DISTINCT_WORDS_SQL = _TOKENS_SQL + "SELECT CAST(count(DISTINCT word) AS DOUBLE) AS distinct_words FROM k"
