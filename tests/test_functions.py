@@ -84,6 +84,7 @@ def test_double_text_shortest_plain(spark, values):
 
 
 def test_parse_reading_fields(spark):
+    # Made-up lines, most of them deliberately malformed, for this test.
     lines = ["a,1,2.0,x", "a,1", "a,x,2.0", "s,+12, 31. \r", "s, 12,3", "s,12,.5e3",
              "s,99999999999999999999,1", "s,1,NaN", "id,timestamp,temperature", "", "s;1;2.0", "s,1,N/A"]
     rows = _col(spark, lines).select("s", X.parse_reading_fields("s").alias("p")).collect()
@@ -97,6 +98,7 @@ def test_parse_reading_fields(spark):
 
 
 def test_decode_utf8_replaces_invalid_bytes(spark):
+    # Made-up byte strings with deliberately broken UTF-8 sequences, for this test.
     raw = [b"a\xffb\xe2\x82", b"\xc3\x28x", b"\xf0\x9f\x98", b"ok", b""]
     df = spark.createDataFrame([(bytearray(b),) for b in raw], "v binary")
     got = [r.d for r in df.select(X.decode_utf8("v").alias("d")).collect()]
