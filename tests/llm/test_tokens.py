@@ -40,7 +40,7 @@ def test_byte_pairs_as_the_library(tokenizers, texts):
 
 def test_words_as_the_library(tokenizers, texts):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
-    got = packing.word_encoder(path).encode(texts)
+    got = packing.word_encoder(path).encode(t.encode().split() for t in texts)
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == library_ids(path, texts)[0]
 
 

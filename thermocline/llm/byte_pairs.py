@@ -13,8 +13,8 @@ import hashlib
 import json
 import re
 import struct
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,36 +41,47 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
 
 
-class PieceEncoder:
-    """Encodes pieces of texts independently and remembers the ids of each distinct piece."""
+class PieceIds(dict):
+    """The token ids of each piece of text met so far, worked out when first asked for.
+
+    Ids are kept as little-endian unsigned 32-bit integers.
+    """
+
+    def ids(self, piece: bytes) -> list[int]:
+        raise NotImplementedError
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self.ids(piece)
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def encode(self, texts: Iterable[list[bytes]]) -> list[bytes]:
+        """The ids of each text, given as its pieces."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in texts]
+
+
+class FragmentIds(PieceIds):
+    """Encodes fragments of a byte-level vocabulary."""
 
     def __init__(self, path: str):
+        super().__init__()
         tokens = vocabulary(path)
         self.special = [s.encode() for s in tokens.special]
         self.library = Tokenizer.from_file(path)
         ranks = {t: i for i, t in enumerate(tokens.tokens) if i not in tokens.special.values()}
         self.merge = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, pieces: set[bytes]) -> None:
-        for p in pieces:
-            if any(s in p for s in self.special):
-                ids = self.library.encode(p.decode(), add_special_tokens=False).ids
-            else:
-                ids = self.merge(p.decode())
-            self.known[p] = struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The ids of each text, given as its pieces, as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        self.learn(set(chain.from_iterable(texts)) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
+    def ids(self, piece: bytes) -> list[int]:
+        if any(s in piece for s in self.special):
+            return self.library.encode(piece.decode(), add_special_tokens=False).ids
+        return self.merge(piece.decode())
 
 
 @lru_cache(2)
-def encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+def encoder(path: str) -> FragmentIds:
+    return FragmentIds(path)
 
 
 class ByteVocabulary:
@@ -110,7 +121,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     def prepare():
         v, e = vocabulary(tokenizer_file), encoder(tokenizer_file)
-        return lambda texts: [e.encode([v.fragments(t.encode()) for t in texts])]
+        return lambda texts: [e.encode(v.fragments(t.encode()) for t in texts)]
 
     return map_texts(docs, id_col, text_col, {"ids": "binary"}, prepare)
 
@@ -131,7 +142,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
         v, e = vocabulary(tokenizer_file), encoder(tokenizer_file)
 
         def digests(texts: list[str]) -> list:
-            ids = e.encode([v.fragments(t.encode()) for t in texts])
+            ids = e.encode(v.fragments(t.encode()) for t in texts)
             return [[len(i) // 4 for i in ids], [hashlib.sha256(i).hexdigest() for i in ids],
                     [hashlib.sha256(v.decode(i).encode()).hexdigest() for i in ids]]
 

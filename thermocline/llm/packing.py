@@ -16,68 +16,77 @@ import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from thermocline.llm.byte_pairs import byte_of_symbol
+from thermocline.llm.byte_pairs import PieceIds, byte_of_symbol
 from thermocline.llm.storage import materialise
 from thermocline.llm.texts import map_texts
 
 WINDOW = 2048
 END_ID = 1
-REMEMBERED = 700_000
 #: Letters up to here are old enough that all Unicode tables agree on them.
 _LATIN_END = "ɐ"
 
 
-class WordEncoder:
-    """Ids for a vocabulary that drops white space, so that each word's ids stand on their own."""
+class WordIds(PieceIds):
+    """Encodes words of a vocabulary that drops white space, so that each word's ids stand on their own.
+
+    Tokens that end a word carry a suffix in the vocabulary. Here a byte that UTF-8 never uses stands
+    for it; it joins a word's last byte first, as those pairs have the lowest ids of all pairs.
+    """
+
+    END = b"\xff"
 
     def __init__(self, path: str):
+        super().__init__()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.symbols = {b: s for s, b in byte_of_symbol().items()}
         self.special = [t["content"] for t in spec["added_tokens"]]
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _ids(self, word: str) -> bytes:
-        if word >= _LATIN_END or max(word) >= _LATIN_END or any(s in word for s in self.special):
-            ids = self.library.encode(word, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+        suffix, symbols = spec["model"]["end_of_word_suffix"], byte_of_symbol()
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in self.special:
+                ends = token.endswith(suffix) and token != suffix
+                ranks[bytes(symbols[c] for c in (token[:-len(suffix)] if ends else token)) + self.END * ends] = i
+        self.merge = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self.parts: dict[str, list[int]] = {}
+
+    def ids(self, piece: bytes) -> list[int]:
+        word = piece.decode()
+        if not piece.isascii() and max(word) >= _LATIN_END or "<" in word and any(s in word for s in self.special):
+            return self.library.encode(word, add_special_tokens=False).ids
+        if piece.isascii():
+            word = word.lower()
+        else:
+            word = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
         out = []
-        for part in self.split("".join(map(str.lower, unicodedata.normalize("NFC", word)))):
+        for part in [word] if word.isalpha() else self.split(word):
             if part not in self.parts:
-                ids = [t.id for t in self.library.model.tokenize(part.encode().decode("latin-1").translate(self.symbols))]
-                self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
-            out.append(self.parts[part])
-        return b"".join(out)
+                self.parts[part] = self.merge(part.encode() + self.END)
+            out += self.parts[part]
+        return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > REMEMBERED:
-            self.words, self.parts = {}, {}
-        words = [t.encode().split() for t in texts]
-        for w in set(chain.from_iterable(words)) - self.words.keys():
-            self.words[w] = self._ids(w.decode())
-        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
+    def clear(self) -> None:
+        super().clear()
+        self.parts.clear()
 
 
 @lru_cache(2)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def word_encoder(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def combinations_filling(window: int, step: int) -> np.ndarray:
@@ -162,7 +171,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str,
     """``_id`` and ``ids``, the tokens of each text followed by the end token."""
     def prepare():
         e, end = word_encoder(tokenizer_file), struct.pack("<I", end_id)
-        return lambda texts: [[i + end for i in e.encode(texts)]]
+        return lambda texts: [[i + end for i in e.encode(t.encode().split() for t in texts)]]
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     return map_texts(rows, "_id", "_text", {"ids": "binary"}, prepare)

@@ -15,6 +15,7 @@ comes back is one bit for each, so a passage that every document has costs a tas
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ SKETCH_ROWS, COUNTERS_PER_BYTE = 2, 2
 #: Odd multipliers of the polynomials that digest windows, and of the final mixing.
 _BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
+#: Entries of the table in which a chunk looks up counters; a power of two.
+_TABLE = 1 << 24
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -55,7 +58,7 @@ class Windows:
         first = np.cumsum(counts) - counts
         total = int(counts.sum())
         digest = xxhash.xxh3_64_intdigest
-        h = np.fromiter((digest(w) for ws in words for w in ws), np.uint64, total)
+        h = np.fromiter(map(digest, chain.from_iterable(words)), np.uint64, total)
         doc = np.repeat(np.arange(len(words)), counts)
         start = np.flatnonzero(np.arange(total) + size <= (first + counts)[doc])
         sums = []
@@ -88,10 +91,15 @@ class Layout:
     def per_shard(self) -> int:
         return -(-self.counters // self.shards)
 
-    def sketch(self, w: Windows) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per row of the sketch: the counters used in order, how often, and the one of each window."""
-        rows = (w.digests[0] + np.uint64(r) * w.digests[1] for r in range(SKETCH_ROWS))
-        return [tuple(np.unique(_mixed(x) % np.uint64(self.counters), return_inverse=True, return_counts=True)[i] for i in (0, 2, 1)) for x in rows]
+    def counters_of(self, w: Windows) -> list[np.ndarray]:
+        """For each row of the sketch, the counter of each window."""
+        return [_mixed(w.digests[0] + np.uint64(r) * w.digests[1]) % np.uint64(self.counters) for r in range(SKETCH_ROWS)]
+
+    def sketch(self, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row of a chunk's sketch: the counters in use, in order, and which of them exceed one."""
+        x = np.sort(counters)
+        new = np.flatnonzero(np.r_[True, x[1:] != x[:-1]][:len(x)])
+        return x[new], np.diff(np.append(new, len(x))) > 1
 
     def ranges(self, counters: np.ndarray) -> np.ndarray:
         return np.searchsorted(counters, np.arange(self.shards + 1, dtype=np.uint64) * np.uint64(self.per_shard))
@@ -156,19 +164,27 @@ class Candidates:
     @classmethod
     def of(cls, w: Windows, ids: np.ndarray, layout: Layout, bits: dict[int, bytes]) -> Candidates:
         likely = np.ones(len(w.start), bool)
-        for r, (counters, _, inverse) in enumerate(layout.sketch(w)):
-            edges = layout.ranges(counters).tolist()
+        for r, counters in enumerate(layout.counters_of(w)):
+            used, _ = layout.sketch(counters)
+            edges = layout.ranges(used).tolist()
             flags = [_from_bits(bits[r * layout.shards + s], b - a) for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            if flags:
-                likely &= np.concatenate(flags)[inverse]
+            # A small table by the counters' low bits; where two share an entry, both stay likely.
+            hot = np.zeros(_TABLE, bool)
+            hot[used[np.concatenate([np.zeros(0, bool), *flags])] % np.uint64(_TABLE)] = True
+            likely &= hot[counters % np.uint64(_TABLE)]
         window = np.flatnonzero(likely)
         a, b, owner = w.digests[0][window], w.digests[1][window], ids[w.doc[window]]
-        order = np.lexsort((owner, b, a))
-        new = np.r_[True, (a[order[1:]] != a[order[:-1]]) | (b[order[1:]] != b[order[:-1]])][:len(order)]
+        order = np.argsort(a)
+        same_a = a[order[1:]] == a[order[:-1]]
+        if (same_a & (b[order[1:]] != b[order[:-1]])).any():  # half a digest is not enough to tell windows apart
+            order = np.lexsort((b, a))
+            same_a = a[order[1:]] == a[order[:-1]]
+        new = np.r_[True, ~same_a | (b[order[1:]] != b[order[:-1]])][:len(order)]
         inverse = np.empty(len(order), np.int64)
         inverse[order] = np.cumsum(new) - 1
         firsts = order[new]
-        return cls(window, inverse, np.stack([a[firsts], b[firsts]]), owner[firsts])
+        lowest = np.minimum.reduceat(owner[order], np.flatnonzero(new)) if len(order) else owner
+        return cls(window, inverse, np.stack([a[firsts], b[firsts]]), lowest)
 
     def ranges(self, shards: int) -> list[int]:
         """Where each shard's digests begin; shards take equal ranges of the first half."""
@@ -199,9 +215,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
 
     def sketch(key: tuple, docs: pa.Table) -> pa.Table:
         w, chunk, out = Windows.of(docs["_text"].to_pylist(), window), key[0].as_py(), []
-        for r, (counters, counts, _) in enumerate(layout.sketch(w)):
+        for r, (counters, twice) in enumerate(map(layout.sketch, layout.counters_of(w))):
             edges = layout.ranges(counters).tolist()
-            out += [(r * layout.shards + s, chunk, _packed((counters[a:b] - np.uint64(s * layout.per_shard)).astype(np.int64)), _bits(counts[a:b] > 1))
+            out += [(r * layout.shards + s, chunk, _packed((counters[a:b] - np.uint64(s * layout.per_shard)).astype(np.int64)), _bits(twice[a:b]))
                     for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
         return _shard_table(out)
 
