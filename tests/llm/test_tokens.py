@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from thermocline.llm import byte_pairs, packing, token_counts
 
 PIECES = [" ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "a", "A", "the", "The", "\u00e9", "e\u0301", "\u00e0", "\u00df", "\u0130", "J\u030c",
-          "\u03a3", "'s", "'", "!", "!!", "1", "\u0663", "aaaa", "\u65e5\u672c", "\U0001f44d", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+          "\u03a3", "'s", "'", "!", "!!", "1", "\u0663", "aaaa", "\u65e5\u672c", "\U0001f44d", "<|endoftext|>", "<|ENDOFTEXT|>", "j\u030c", "T\u0308", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,8 @@ def test_byte_pairs_as_the_library(tokenizers, texts):
 
 def test_words_as_the_library(tokenizers, texts):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
-    got = packing.word_encoder(path).encode(t.encode().split() for t in texts)
+    e = packing.word_encoder(path)
+    got = e.encode(map(e.words, texts))
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == library_ids(path, texts)[0]
 
 

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from thermocline.llm.texts import map_texts
 
 #: Fragments remembered by a worker; it forgets them all beyond that.
-REMEMBERED = 700_000
+REMEMBERED = 900_000
 #: How byte-level vocabularies split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANKS = b" \t\n\r\x0b\x0c"

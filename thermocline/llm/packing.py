@@ -33,6 +33,8 @@ from thermocline.llm.texts import map_texts
 
 WINDOW = 2048
 END_ID = 1
+#: Documents cut into pieces at the same time.
+_AT_ONCE = 500
 #: Letters up to here are old enough that all Unicode tables agree on them.
 _LATIN_END = "ɐ"
 
@@ -62,7 +64,16 @@ class WordIds(PieceIds):
                 ends = token.endswith(suffix) and token != suffix
                 ranks[bytes(symbols[c] for c in (token[:-len(suffix)] if ends else token)) + self.END * ends] = i
         self.merge = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
-        self.parts: dict[str, list[int]] = {}
+
+    def words(self, text: str) -> list[bytes]:
+        """The words of a text, with A-Z in lower case where the vocabulary makes them so anyway.
+
+        Lower-casing first changes nothing but for accents that combine with a letter only in lower
+        case, and for special tokens written in capitals.
+        """
+        data = text.encode()
+        low = data.lower()
+        return (data if b"\xcc" in data or b"\xcd" in data or b"<|" in data else low).split()
 
     def ids(self, piece: bytes) -> list[int]:
         word = piece.decode()
@@ -74,15 +85,9 @@ class WordIds(PieceIds):
             word = "".join(map(str.lower, unicodedata.normalize("NFC", word)))
         out = []
         for part in [word] if word.isalpha() else self.split(word):
-            if part not in self.parts:
-                self.parts[part] = self.merge(part.encode() + self.END)
-            out += self.parts[part]
+            out += self.merge(part.encode() + self.END)
         return out
 
-    def clear(self) -> None:
-        super().clear()
-        self.parts.clear()
-
 
 @lru_cache(2)
 def word_encoder(path: str) -> WordIds:
@@ -171,7 +176,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str,
     """``_id`` and ``ids``, the tokens of each text followed by the end token."""
     def prepare():
         e, end = word_encoder(tokenizer_file), struct.pack("<I", end_id)
-        return lambda texts: [[i + end for i in e.encode(t.encode().split() for t in texts)]]
+        return lambda texts: [[i + end for i in e.encode(map(e.words, texts))]]
 
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     return map_texts(rows, "_id", "_text", {"ids": "binary"}, prepare)
@@ -238,7 +243,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, id_col: str
                            *(T.StructField(c, T.LongType()) for c in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _AT_ONCE) for b in batches for i in range(0, b.num_rows, _AT_ONCE)):
             source, data, out = [], [], []
             rest, number, windows = (batch.column(i).to_pylist() for i in (2, 3, 4))
             for i, ids in enumerate(batch.column(1)):
