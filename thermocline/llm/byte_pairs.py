@@ -14,7 +14,7 @@ import json
 import re
 import struct
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from thermocline.llm.texts import map_texts
 
 #: Fragments remembered by a worker; it forgets them all beyond that.
-REMEMBERED = 900_000
+REMEMBERED = 400_000
 #: How byte-level vocabularies split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANKS = b" \t\n\r\x0b\x0c"
@@ -69,10 +69,14 @@ class FragmentIds(PieceIds):
         super().__init__()
         tokens = vocabulary(path)
         self.special = [s.encode() for s in tokens.special]
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         ranks = {t: i for i, t in enumerate(tokens.tokens) if i not in tokens.special.values()}
         self.merge = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def ids(self, piece: bytes) -> list[int]:
         if any(s in piece for s in self.special):
             return self.library.encode(piece.decode(), add_special_tokens=False).ids

@@ -15,7 +15,7 @@ import json
 import struct
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +52,7 @@ class WordIds(PieceIds):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.path = path
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = [t["content"] for t in spec["added_tokens"]]
         suffix, symbols = spec["model"]["end_of_word_suffix"], byte_of_symbol()
@@ -65,6 +63,10 @@ class WordIds(PieceIds):
                 ranks[bytes(symbols[c] for c in (token[:-len(suffix)] if ends else token)) + self.END * ends] = i
         self.merge = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def words(self, text: str) -> list[bytes]:
         """The words of a text, with A-Z in lower case where the vocabulary makes them so anyway.
 
