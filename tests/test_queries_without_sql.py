@@ -136,7 +136,7 @@ def test_topic_jobs_match_python(spark, sf001):
 def test_landing_ingest_partitions_every_line(spark, sf001, tmp_path):
     out = str(tmp_path / "landing")
     readings_out = ingest.landing_csv_ingest(spark, sf001, out_dir=out)
-    quarantine = ingest.read_quarantine(spark, out + "/staged/status=quarantine")
+    quarantine = ingest.read_quarantine(spark, out + "/staged")
     total = reading_lines(spark, sf001).count()
     assert readings_out.count() + quarantine.count() == total
     assert readings_out.select("line_no").union(quarantine.select("line_no")).distinct().count() == total

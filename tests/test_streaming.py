@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -149,3 +150,20 @@ def test_text_files_batch_and_stream_word_counts(spark, sf001, tmp_path):
     from thermocline.streaming import core
     core.run_available(agg.writeStream.outputMode("update").foreachBatch(core.epoch_writer(out)), ck)
     same_rows(core.latest_per_key(spark, out, ["word"]).select("word", "count"), batch)
+
+
+def test_sessions_after_a_timestamp_in_milliseconds(spark, tmp_path):
+    """A timestamp written in milliseconds by mistake must not make later readings late."""
+    from thermocline.schema import READING_SCHEMA
+
+    start = 1_748_822_400
+    at = lambda n: dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=n)
+    first = [(1, "a", start, 1.0, at(0)), (2, "a", start * 1000, 2.0, at(1))]
+    second = [(3, "a", start + 10, 3.0, at(10)), (4, "b", start + 5000, 4.0, at(5000))]
+    third = [(5, "b", start + 9000, 5.0, at(9000))]
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, READING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_event_sessions(spark, landing, out, ck)
+    got = spark.read.parquet(out).select("id", "timestamp").collect()
+    assert sorted(tuple(r) for r in got) == [("a", start), ("a", start + 10), ("b", start + 5000)]

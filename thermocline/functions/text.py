@@ -138,9 +138,9 @@ def double_text(col: Column | str) -> Column:
 #: Characters at or below U+0020, which Java's ``String.trim`` removes.
 _BLANKS = r"[\x{0000}-\x{0020}]"
 #: A decimal number with optional sign, fraction and exponent (no NaN, Infinity or hex).
-DECIMAL_RX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-#: An optional sign and decimal digits, nothing else.
-INTEGER_RX = r"^[+-]?[0-9]+$"
+DECIMAL_RX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+#: An optional sign and decimal digits, nothing else; ``$`` would allow a line break after them.
+INTEGER_RX = r"^[+-]?[0-9]+\z"
 
 
 def trim_blanks(col: Column) -> Column:

@@ -45,9 +45,13 @@ def top2_per_key(df: DataFrame, key: str = "id", value: str = "temperature",
         F.struct(F.col("_r2").alias(value_out), F.lit(2).alias("rank")))))
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, out: str = "distinct") -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct values (relative std. error ``rsd``)."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+def approx_distinct(df: DataFrame, col: str, log2_buckets: int = 15, out: str = "distinct") -> DataFrame:
+    """HyperLogLog estimate of the number of distinct values, within about half a percent.
+
+    The sketches of all partitions are merged; more buckets make the estimate closer.
+    """
+    sketch = F.hll_sketch_agg(F.col(col), F.lit(log2_buckets))
+    return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(out))
 
 
 def approx_median_per_key(df: DataFrame, key: str = "id", value: str = "temperature",

@@ -46,24 +46,24 @@ def position_of(df: DataFrame, order_col: str) -> Column:
     return F.col(order_col).cast("long")
 
 
-def chunk_bounds(df: DataFrame, position: Column, target_rows: int) -> tuple[int, int, int]:
-    """``(low, width, chunks)`` so that chunks of ``width`` hold about ``target_rows`` rows.
+def chunk_bounds(df: DataFrame, position: Column, target_rows: int) -> tuple[int, int]:
+    """``(low, width)`` so that chunks of ``width`` hold about ``target_rows`` rows.
 
     The width comes from the spread between the 1st and 99th percentile of the
     position, so a few far-off values (a zero or millisecond timestamp) do not
     stretch every chunk; they simply fall into chunks of their own. One aggregate
-    job returns four numbers; nothing else leaves the executors.
+    job returns a few numbers; nothing else leaves the executors.
     """
     row = df.agg(F.count(position).alias("n"),
                  F.percentile_approx(position, [0.01, 0.99], 1000).alias("q"),
                  F.min(position).alias("lo")).first()
     n = row["n"]
     if not n:
-        return 0, 1, 1
+        return 0, 1
     q_lo, q_hi = row["q"]
     chunks = max(1, -(-int(n * 0.98) // target_rows))
     width = max(1, (q_hi - q_lo) // chunks + 1)
-    return int(q_lo), int(width), (1 if n <= target_rows else chunks + 1)
+    return int(q_lo), int(width)
 
 
 def resolve_chunk_rows(df: DataFrame, target_rows: int = DEFAULT_CHUNK_ROWS) -> int:
@@ -73,7 +73,7 @@ def resolve_chunk_rows(df: DataFrame, target_rows: int = DEFAULT_CHUNK_ROWS) ->
     return target_rows
 
 
-def scan_bounds(df: DataFrame, order_col: str, target_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int, int]:
+def scan_bounds(df: DataFrame, order_col: str, target_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[int, int]:
     """Chunk bounds of ``df`` along ``order_col``, to share between scans of the same rows."""
     return chunk_bounds(df, position_of(df, order_col), resolve_chunk_rows(df, target_rows))
 
@@ -87,18 +87,13 @@ class KeyedScan:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 target_rows: int = DEFAULT_CHUNK_ROWS, bounds: tuple[int, int, int] | None = None):
+                 target_rows: int = DEFAULT_CHUNK_ROWS, bounds: tuple[int, int] | None = None):
         self.keys = list(keys)
         self.order = list(order)
         target_rows = resolve_chunk_rows(df, target_rows)
         pos = position_of(df, self.order[0])
-        lo, width, chunks = bounds if bounds is not None else chunk_bounds(df, pos, target_rows)
-        #: All rows fit in one chunk: no carry-in exists, so the summary is never built.
-        self.single = chunks == 1
-        if self.single:
-            self.rows = df.withColumn(CHUNK, F.lit(0).cast("long"))
-        else:
-            self.rows = df.withColumn(CHUNK, F.floor((pos - F.lit(lo)) / F.lit(width)).cast("long"))
+        lo, width = bounds if bounds is not None else chunk_bounds(df, pos, target_rows)
+        self.rows = df.withColumn(CHUNK, F.floor((pos - F.lit(lo)) / F.lit(width)).cast("long"))
 
     # ---- windows
     def within(self, start: int | None = None, end: int = 0) -> WindowSpec:
@@ -128,17 +123,8 @@ class KeyedScan:
         return summary.select(*self.keys, CHUNK, *combine(self.before()))
 
     def join(self, carry: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """Attach carry-in columns to the rows (null for a key's first chunk).
-
-        With a single chunk every carry-in is null; the columns are added as typed
-        nulls and the carry plan (only analysed for its schema) never runs.
-        """
+        """Attach carry-in columns to the rows (null for a key's first chunk)."""
         src = self.rows if rows is None else rows
-        if self.single:
-            joined = [*self.keys, CHUNK]
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in carry.schema.fields
-                     if f.name not in joined]
-            return src.select("*", *nulls)
         extra = [c for c in carry.columns if c not in (*self.keys, CHUNK)]
         return src.join(carry, [*self.keys, CHUNK], "left").select(*src.columns, *extra)
 

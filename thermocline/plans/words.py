@@ -58,9 +58,9 @@ FROM k
 """
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens (the empty token included)."""
-    return approx_distinct(tokens(word_lines(spark, data_dir)), "word", rsd, "distinct_words")
+def approx_distinct_words(spark: SparkSession, data_dir: str, log2_buckets: int = 15) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct tokens (the empty token included)."""
+    return approx_distinct(tokens(word_lines(spark, data_dir)), "word", log2_buckets, "distinct_words")
 
 
 #: Exact distinct-token count, against which the estimate's error bound is measured.

@@ -34,13 +34,11 @@ def read_folder(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
     return reader.load(folder)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 900.0) -> None:
-    """Process everything available now, then stop; raise if the query failed."""
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, however long it takes, then stop; raise if the query failed."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        done = q.awaitTermination(timeout_s)
-        if not done:
-            raise TimeoutError(f"stream {q.name or q.id} still running after {timeout_s} s")
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()

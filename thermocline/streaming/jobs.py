@@ -181,11 +181,13 @@ def run_rise_alert(spark: SparkSession, source: str, out: str, checkpoint: str,
     core.use_rocksdb(spark)
     s = (_readings(spark, source, max_files)
          .filter(F.col("id").isNotNull() & F.col("temperature").isNotNull())
-         .select("id", "seq", "temperature", "arrived_at")
+         .select("id", "seq", "temperature", "arrived_at", F.unix_micros("arrived_at").alias("arrived_us"))
          .withWatermark("arrived_at", "0 seconds"))
-    out_df = s.groupBy("id").transformWithStateInPandas(
-        processors.RiseAlert(int(interval_s * 1000)), "id string, armed_at timestamp, fired_at timestamp",
+    alerts = s.groupBy("id").transformWithStateInPandas(
+        processors.RiseAlert(int(interval_s * 1000)), "id string, armed_us long, fired_us long",
         "Append", "EventTime")
+    out_df = alerts.select("id", F.timestamp_micros("armed_us").alias("armed_at"),
+                           F.timestamp_micros("fired_us").alias("fired_at"))
     core.run_available(out_df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
@@ -195,10 +197,12 @@ def run_event_sessions(spark: SparkSession, source: str, out: str, checkpoint: s
                        delay: str = "1000 seconds", max_files: int | None = None) -> None:
     """Per-sensor event-time sessions emitted in append mode once the watermark closes them.
 
-    Each session's rows are folded with the ``delta`` reducer in arrival order.
+    Each session's rows are folded with the ``delta`` reducer in arrival order. Rows
+    with an implausible event time are dropped first: one written in milliseconds
+    would move the watermark so far ahead that all later rows counted as late.
     """
     s = (_readings(spark, source, max_files)
-         .filter(F.col("id").isNotNull() & F.col("temperature").isNotNull() & F.col("timestamp").isNotNull())
+         .filter(F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
          .withColumn("ts", F.timestamp_seconds("timestamp"))
          .withWatermark("ts", delay))
     rows = F.collect_list(F.struct("arrived_at", "seq", "timestamp", "temperature"))
@@ -252,11 +256,9 @@ def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         prior = None
-        try:
+        if epoch_id > 0:  # every earlier batch has written its watermark
             marks = core.read_epochs(spark, f"{out}/watermark").filter(F.col("epoch") < epoch_id)
             prior = marks.agg(F.max("max_event_us")).first()[0]
-        except Exception:  # no earlier batch has written a watermark yet
-            prior = None
         ev = WM.seconds_to_micros("timestamp")
         x = WM.arrival_watermark(df, ev, delay_us)
         if prior is not None:
