@@ -15,14 +15,9 @@ from thermocline.sources.tables import load
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go.
-
-    The prediction joins the documents as a field of their own row, so no join is needed.
-    """
-    samples = language.learn(docs)
-    row = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"))
-    found = language.identify(row, samples, "row").filter(F.col("lang_pred") != language.UNKNOWN)
-    return found.select("row.*")
+    """Documents whose language can be told; those without any letter go."""
+    predict = language.predictor(language.learn(docs))
+    return docs.filter(predict(F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,20 +9,22 @@ pieces of text in step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocline.llm.texts import map_texts
-
 UNKNOWN = "und"
 #: Letters of sample text per language, and documents they may come from.
 SAMPLE_LETTERS = 20_000
 SAMPLE_DOCS = 40
 #: Texts are parsed in pieces of this many letters; a phrase ends with its piece.
 PIECE = 512
+#: Texts parsed at the same time.
+_AT_ONCE = 500
 
 
 @lru_cache(1)
@@ -147,6 +149,29 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return tuple((lang, " ".join(parts)) for lang, parts in samples.items())
 
 
+def predictor(samples: tuple[tuple[str, str], ...]) -> Callable[..., Column]:
+    """A function of a text column that gives ``lang_pred`` and ``score``; see :func:`identify`."""
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        m = model(samples)
+        names, scores = [], [np.zeros(0)]
+        for start in range(0, len(texts), _AT_ONCE):
+            part = [t or "" for t in texts.iloc[start:start + _AT_ONCE]]
+            phrases, count = m.phrases(part)
+            if not m.languages:
+                names += [UNKNOWN] * len(part)
+                scores.append(np.zeros(len(part)))
+                continue
+            ranked = np.sort(phrases, 0)
+            saved = 1 - ranked[0] / np.maximum(ranked[1], 1) if len(ranked) > 1 else np.ones(len(part))
+            names += [m.languages[b] if n else UNKNOWN for b, n in zip(phrases.argmin(0), count)]
+            scores.append(np.where(count > 0, saved, 0.0))
+        return pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": np.concatenate(scores)})
+
+    return predict
+
+
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row the id, ``lang_pred`` and ``score``.
 
@@ -155,18 +180,5 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], id_col: str
     it is 1. Null texts and texts without a letter are ``und`` with score 0, as is everything if
     nothing was learned.
     """
-    def prepare():
-        m = model(samples)
-
-        def predict(texts: list[str]) -> list:
-            phrases, count = m.phrases(texts)
-            if not m.languages:
-                return [[UNKNOWN] * len(texts), np.zeros(len(texts))]
-            best = phrases.argmin(0)
-            ranked = np.sort(phrases, 0)
-            score = 1 - ranked[0] / np.maximum(ranked[1], 1) if len(ranked) > 1 else np.ones(len(texts))
-            return [[m.languages[b] if n else UNKNOWN for b, n in zip(best, count)], np.where(count > 0, score, 0.0)]
-
-        return predict
-
-    return map_texts(docs, id_col, text_col, {"lang_pred": "string", "score": "double"}, prepare)
+    found = docs.select(F.col(id_col).alias(id_col), predictor(samples)(F.col(text_col)).alias("_found"))
+    return found.select(id_col, "_found.lang_pred", "_found.score")

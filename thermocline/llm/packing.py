@@ -174,36 +174,31 @@ class Plan:
         return pieces
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, end_id: int = END_ID) -> DataFrame:
-    """``_id`` and ``ids``, the tokens of each text followed by the end token."""
+def tokenized(docs: DataFrame, tokenizer_file: str, window: int, id_col: str, text_col: str, end_id: int = END_ID) -> DataFrame:
+    """Each text's tokens followed by the end token, numbered within its task.
+
+    ``_id``, ``ids``, ``rest`` (tokens after the last full window), ``block`` (the task), ``number``
+    (among the rests of that length in the block) and ``windows`` (full ones earlier in the block).
+    """
     def prepare():
         e, end = word_encoder(tokenizer_file), struct.pack("<I", end_id)
-        return lambda texts: [[i + end for i in e.encode(map(e.words, texts))]]
-
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    return map_texts(rows, "_id", "_text", {"ids": "binary"}, prepare)
+        seen, block, before = [0] * window, TaskContext.get().partitionId(), 0
 
+        def number(texts: list[str]) -> list:
+            nonlocal before
+            ids, rows = [i + end for i in e.encode(map(e.words, texts))], []
+            for i in ids:
+                full, rest = divmod(len(i) // 4, window)
+                rows.append((rest, block, seen[rest], before))
+                seen[rest] += 1
+                before += full
+            return [ids, *zip(*rows)]
 
-def numbered(tokens: DataFrame, window: int) -> DataFrame:
-    """``tokens`` with ``rest`` (tokens after the last full window), ``block`` (the task), ``number``
-    (among the rests of that length in the block) and ``windows`` (full ones earlier in the block)."""
-    id_type = tokens.schema["_id"].dataType
-    schema = T.StructType([T.StructField("_id", id_type), T.StructField("ids", T.BinaryType()),
-                           *(T.StructField(c, T.LongType()) for c in ("rest", "block", "number", "windows"))])
+        return number
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, windows, block = [0] * window, 0, TaskContext.get().partitionId()
-        for batch in batches:
-            rows = []
-            for ids in batch.column(1):
-                n = ids.as_buffer().size // 4
-                rows.append((n % window, block, seen[n % window], windows))
-                seen[n % window] += 1
-                windows += n // window
-            if rows:
-                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, pa.int64()) for c in zip(*rows))], schema.names)
-
-    return tokens.mapInArrow(run, schema)
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    numbers = dict.fromkeys(("rest", "block", "number", "windows"), "long")
+    return map_texts(rows, "_id", "_text", {"ids": "binary"} | numbers, prepare)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,7 +210,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, id_col: str
     window, and is padded unless its length is a power of two. Null texts count as empty and consist
     of the end token. Rows that repeat an id are packed one by one; an empty table gives no pieces.
     """
-    rows = materialise(numbered(tokenized(docs, tokenizer_file, id_col, text_col), window), "packing")
+    rows = materialise(tokenized(docs, tokenizer_file, window, id_col, text_col), "packing")
     size = F.octet_length("ids") / 4
     blocks = rows.groupBy("block", "rest").agg(F.count(F.lit(1)).alias("n"), F.sum(F.floor(size / window)).alias("w"))
     blocks = materialise(blocks, "packing")
