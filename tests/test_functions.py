@@ -120,3 +120,27 @@ def test_saturating_casts(spark):
     rows = df.select(X.saturating_int(F.col("v")).alias("i"), X.saturating_long(F.col("v")).alias("l")).collect()
     assert [r.i for r in rows] == [2147483647, -2147483648, 0, -3, None]
     assert [r.l for r in rows] == [9223372036854775807, -9223372036854775808, 0, -3, None]
+
+
+def test_user_aggregates_merge_a_hot_key_from_many_partitions(spark):
+    from thermocline.functions import udf as U
+    df = spark.range(3000, numPartitions=7).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('s', id % 500) END AS id", "CAST(id AS DOUBLE) AS t")
+    want = {r.id: (r.mean, r.top) for r in df.groupBy("id").agg(F.avg("t").alias("mean"), F.max("t").alias("top")).collect()}
+    for held in (2, 100_000):
+        mean = U.aggregate_by_key(df, "id", "t", U.AverageTemperature(), held_keys=held).collect()
+        assert {r.id: r.result for r in mean} == {k: pytest.approx(v[0]) for k, v in want.items()} and len(mean) == len(want)
+        top = U.flat_aggregate_by_key(df, "id", "t", U.TopTwoTemperatures(), held_keys=held).filter("rank = 1").collect()
+        assert {r.id: r.temp for r in top} == {k: v[1] for k, v in want.items()} and len(top) == len(want)
+
+
+def test_scalar_user_function_from_columns_and_sql(spark):
+    from thermocline.functions import udf as U
+    from thermocline.functions.text import scaled_hash
+    hashed = U.scaled_hash_udf(1.23)
+    U.register_scalar(spark, "scaled_hash_of", hashed)
+    df = spark.createDataFrame([("sensor_1",), ("",), (None,), ("\U0001F600",)], "id string")
+    df.createOrReplaceTempView("ids")
+    want = [r[0] for r in df.select(scaled_hash("id", 1.23)).collect()]
+    assert [r[0] for r in df.select(hashed("id")).collect()] == want
+    assert [r[0] for r in spark.sql("SELECT scaled_hash_of(id) FROM ids").collect()] == want

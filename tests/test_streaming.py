@@ -135,6 +135,37 @@ def test_event_timers_stream(spark, data, tmp_path):
     assert fired.distinct().exceptAll(batch.filter("channel = 'timer'").select("id", "fire_time")).count() == 0
 
 
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_late_windows_stream_fires_corrects_and_expires(spark, data, tmp_path, max_files):
+    from thermocline.functions.text import event_time_ok
+    from thermocline.operators import watermarks as WM
+    land = Landing(spark, data, str(tmp_path))
+    land.run_in_two_parts(lambda s, o, c: jobs.run_late_windows(spark, s, o, c, max_files=max_files))
+    valid = data.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
+    ev = WM.seconds_to_micros("timestamp")
+    rows = WM.classify_lateness(WM.arrival_watermark(valid, ev, WM.MICROS), ev, 5 * WM.MICROS, 60 * WM.MICROS)
+    got = jobs.late_windows_result(spark, land.out)
+    assert got.filter("firing > 0").count() > 0
+    same_rows(got, WM.window_firings(rows, 5 * WM.MICROS).select(got.columns))
+    late = rows.filter(F.col("class") == WM.TOO_LATE).select("seq", "id", "timestamp", "temperature")
+    same_rows(jobs.late_rows_result(spark, land.out).drop("window_start"), late)
+
+
+def test_topic_streams_continue_after_the_last_record(spark, tmp_path):
+    from thermocline.plans import ingest
+    from thermocline.schema import TOPIC_SCHEMA
+    at = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+    record = lambda offset, value: (0, offset, "sensor", None, value, at, 0)
+    table, out = str(tmp_path / "sensor_messages.parquet"), str(tmp_path / "out")
+    for offset, value in enumerate([b"a,1,2.5", b"no reading", b"a,1,2.5"]):
+        spark.createDataFrame([record(offset, value)], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        readings_ = ingest.topic_readings_ingest(spark, str(tmp_path), f"{out}/readings")
+        lines = ingest.topic_lines_scan(spark, str(tmp_path), f"{out}/lines")
+        assert sorted(r.offset for r in lines.collect()) == list(range(offset + 1))
+    assert sorted(r.offset for r in readings_.collect()) == [0, 2]
+    assert [r.offset for r in spark.read.parquet(f"{out}/readings/quarantine").collect()] == [1]
+
+
 def test_text_files_batch_and_stream_word_counts(spark, sf001, tmp_path):
     from thermocline.plans.words import word_count
     from thermocline.sources.landing import read_landing_text, stream_landing_text

@@ -7,9 +7,9 @@ Python where a job needs custom logic. All of them move data as Arrow batches.
 * :class:`SplitTableFunction` is a Python UDTF (``LATERAL f(col)`` in SQL).
 * :class:`AggregateFunction` and :class:`TableAggregateFunction` are accumulator
   protocols (create, accumulate, merge, result/emit). :func:`aggregate_by_key`
-  and :func:`flat_aggregate_by_key` run them in two phases: every Arrow batch of
-  every input partition is reduced to one accumulator per key (``mapInPandas``),
-  and only those partial accumulators are shuffled by key and merged. A hot key
+  and :func:`flat_aggregate_by_key` run them in two phases: every input partition
+  is reduced to one accumulator per key (``mapInPandas``), and only those partial
+  accumulators are shuffled, sorted by key and merged as they stream by. A hot key
   therefore never sends all its rows to one Python worker.
 """
 
@@ -195,58 +195,77 @@ class TopTwoTemperatures(TableAggregateFunction):
         return out
 
 
-def _ddl(fields: Sequence[tuple[str, str]]) -> str:
+#: Accumulators a task holds before it passes them on; bounds its memory when there are very many keys.
+HELD_KEYS = 100_000
+
+
+def _ddl(fields:Sequence[tuple[str, str]]) -> str:
     return ", ".join(f"`{n}` {t}" for n, t in fields)
 
 
-def _partial(df: DataFrame, key: str, value: str, fn: AggregateFunction) -> DataFrame:
-    """Phase 1: accumulators per key for every Arrow batch of every input partition."""
+def _partial(df: DataFrame, key: str, value: str, fn: AggregateFunction, held_keys: int) -> DataFrame:
+    """Phase 1: one accumulator per key and input partition.
+
+    A task merges the accumulators of its Arrow batches and passes them on once it
+    holds more than ``held_keys`` of them.
+    """
+    names = [key, *(n for n, _ in fn.accumulator)]
     key_type = df.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, " + _ddl(fn.accumulator)
 
     def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[Any, tuple] = {}
         for pdf in batches:
-            part = fn.partial(pdf, key, value)
-            if len(part):
-                yield part
+            for k, *part in fn.partial(pdf, key, value)[names].itertuples(index=False, name=None):
+                held[k] = fn.merge(held[k], tuple(part)) if k in held else tuple(part)
+            if len(held) > held_keys:
+                yield pd.DataFrame([(k, *acc) for k, acc in held.items()], columns=names)
+                held = {}
+        if held:
+            yield pd.DataFrame([(k, *acc) for k, acc in held.items()], columns=names)
 
-    return df.select(key, value).filter(F.col(key).isNotNull()).mapInPandas(accumulate, schema)
+    return df.select(key, value).filter(F.col(key).isNotNull()).mapInPandas(
+        accumulate, _ddl([(key, key_type), *fn.accumulator]))
 
 
-def _merged(df: DataFrame, key: str, value: str, fn: AggregateFunction, finish, schema: str) -> DataFrame:
-    """Phase 2: partial accumulators shuffled by key, merged and finished per partition."""
-    names = [n for n, _ in fn.accumulator]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _merged(df: DataFrame, key: str, value: str, fn: AggregateFunction, finish: Callable[[tuple], list[tuple]],
+            output: Sequence[tuple[str, str]], held_keys: int) -> DataFrame:
+    """Phase 2: accumulators shuffled and sorted by key, merged one after the other.
 
-    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        parts = pd.concat(frames, ignore_index=True)
-        rows = []
-        for k, g in parts.groupby(key, sort=False):
-            acc = fn.create()
-            for r in g[names].itertuples(index=False, name=None):
-                acc = fn.merge(acc, r)
-            rows.extend(finish(k, acc))
-        yield pd.DataFrame(rows, columns=[c.split()[0].strip("`") for c in schema.split(", ")])
+    A task holds one key's accumulator and the results of one Arrow batch.
+    """
+    fields = [(key, df.schema[key].dataType.simpleString()), *output]
+    names = [n for n, _ in fields]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    return _partial(df, key, value, fn).repartition(n, key).mapInPandas(merge_partition, schema)
+    def merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, fn.create()
+        for pdf in batches:
+            done: list[tuple] = []
+            for k, *part in pdf.itertuples(index=False, name=None):
+                if k != current:
+                    if current is not None:
+                        done.extend((current, *r) for r in finish(acc))
+                    current, acc = k, fn.create()
+                acc = fn.merge(acc, tuple(part))
+            if done:
+                yield pd.DataFrame(done, columns=names)
+        if current is not None:
+            yield pd.DataFrame([(current, *r) for r in finish(acc)], columns=names)
+
+    parts = _partial(df, key, value, fn, held_keys).repartition(n, key).sortWithinPartitions(key)
+    return parts.mapInPandas(merge_sorted, _ddl(fields))
 
 
 def aggregate_by_key(df: DataFrame, key: str, value: str, fn: AggregateFunction,
-                     out: str = "result") -> DataFrame:
-    """Run a user aggregate per key in two phases (partial per batch, then merge per key)."""
-    key_type = df.schema[key].dataType.simpleString()
-    return _merged(df, key, value, fn, lambda k, acc: [(k, fn.result(acc))],
-                   f"`{key}` {key_type}, `{out}` {fn.result_type}")
+                     out: str = "result", held_keys: int = HELD_KEYS) -> DataFrame:
+    """Run a user aggregate per key in two phases (partial per input partition, then merge per key)."""
+    return _merged(df, key, value, fn, lambda acc: [(fn.result(acc),)], [(out, fn.result_type)], held_keys)
 
 
-def flat_aggregate_by_key(df: DataFrame, key: str, value: str, fn: TableAggregateFunction) -> DataFrame:
+def flat_aggregate_by_key(df: DataFrame, key: str, value: str, fn: TableAggregateFunction,
+                          held_keys: int = HELD_KEYS) -> DataFrame:
     """Run a user table aggregate per key in two phases; several output rows per key."""
-    key_type = df.schema[key].dataType.simpleString()
-    return _merged(df, key, value, fn, lambda k, acc: [(k, *r) for r in fn.emit(acc)],
-                   f"`{key}` {key_type}, " + _ddl(fn.output))
+    return _merged(df, key, value, fn, fn.emit, fn.output, held_keys)
 
 
 def grouped_agg_udf(fn: AggregateFunction) -> Callable[..., Column]:

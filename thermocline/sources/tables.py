@@ -37,6 +37,12 @@ def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(S.TOPIC_SCHEMA).parquet(table_path(data_dir, "sensor_messages"))
 
 
+def sensor_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded records as a stream, which delivers each file of the table once per checkpoint."""
+    # Braces make the path a pattern: a stream takes a single file only that way.
+    return spark.readStream.schema(S.TOPIC_SCHEMA).parquet(table_path(data_dir, "{sensor_messages}"))
+
+
 def word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of text files: line_no, file_name, line."""
     return spark.read.schema(S.WORD_LINE_SCHEMA).parquet(table_path(data_dir, "word_lines"))

@@ -12,16 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermocline.functions.text import java_split
-from thermocline.functions.text import event_time_ok
+from thermocline.functions.text import event_time_ok, java_split
 from thermocline.operators import watermarks as WM
 from thermocline.operators.projections import route_channels
 from thermocline.operators.windows import delta_reducer
 from thermocline.schema import LINE_SCHEMA, READING_SCHEMA, WORD_LINE_SCHEMA
 from thermocline.sources.landing import parse_landing
+from thermocline.sources.topic import parse_topic_readings, topic_lines
 from thermocline.streaming import core, processors
 
 
@@ -237,41 +237,80 @@ def landing_ingest_result(spark: SparkSession, out: str) -> DataFrame:
         "line_no", "id", "timestamp", "temperature", "file_name", "arrived_at")
 
 
+# --------------------------------------------------------------------------- topics
+
+def run_topic_lines(records: DataFrame, out: str, checkpoint: str) -> None:
+    """A stream of topic records as text lines; the checkpoint holds the read positions."""
+    core.run_available(topic_lines(records).writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+def run_topic_readings(records: DataFrame, out: str, checkpoint: str) -> None:
+    """A stream of topic records into the readings table and the quarantine, each record once."""
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        valid, rejected = parse_topic_readings(df)
+        valid.write.mode("overwrite").parquet(f"{out}/readings/epoch={epoch_id}")
+        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch_id}")
+
+    core.run_available(records.writeStream.foreachBatch(batch), checkpoint)
+
+
+def topic_readings_result(spark: SparkSession, out: str) -> DataFrame:
+    return core.read_epochs(spark, f"{out}/readings").drop("epoch")
+
+
 # --------------------------------------------------------------------------- lateness
 
+#: The state of a sensor's window: time and minimum of its on-time rows with the last one's arrival,
+#: the minimum of all accepted rows, the number of late ones, and whether it has fired (before, or now).
+WINDOW_STATE = ("id string, window_start_us long, arrival struct<arrived_at: timestamp, seq: long>, timestamp long, "
+                "on_time_min double, lowest double, corrections long, fired boolean, fires boolean")
+
+
 def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str, size_s: int = 5,
                      delay_s: float = 1.0, lateness_s: int = 60, max_files: int | None = None) -> None:
     """Event-time windows with allowed lateness and a late output, as a checkpointed stream.
 
     Each micro-batch gives its rows the watermark in force when they arrived: the
-    highest event time of all earlier batches (kept per epoch in ``out/watermark``)
-    combined with earlier arrivals inside the batch, minus ``delay_s``. Rows are
-    classified against their window (on time, late update, too late); accepted
-    rows go to ``out/accepted`` and too-late rows to the late output ``out/late``.
-    Window results with their firings are read with :func:`late_windows_result`.
+    highest event time of earlier arrivals, of this batch or before, minus
+    ``delay_s``. Rows are classified against their window: on time, late update, or
+    too late (these go to the late output ``out/late``). A window fires once the
+    watermark passes its end, fires again for every late update, and is forgotten
+    ``lateness_s`` later. A batch reads the state that the one before it wrote to
+    ``out/windows`` and writes its own, so the work of a batch does not grow with
+    the stream's age, and a replayed batch repeats its results. Read the firings
+    with :func:`late_windows_result`.
     """
-    size_us, delay_us = size_s * WM.MICROS, int(delay_s * WM.MICROS)
+    size_us, delay_us, lateness_us = size_s * WM.MICROS, int(delay_s * WM.MICROS), lateness_s * WM.MICROS
     s = _readings(spark, source, max_files).filter(
         F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
+    keys = ["id", "window_start_us"]
+    last = F.col("window_start_us") + F.lit(size_us - 1000)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        prior = None
-        if epoch_id > 0:  # every earlier batch has written its watermark
-            marks = core.read_epochs(spark, f"{out}/watermark").filter(F.col("epoch") < epoch_id)
-            prior = marks.agg(F.max("max_event_us")).first()[0]
+        newest, state = None, spark.createDataFrame([], WINDOW_STATE)
+        if epoch_id > 0:
+            newest = spark.read.parquet(f"{out}/watermark/epoch={epoch_id - 1}").first()[0]
+            state = spark.read.schema(WINDOW_STATE).parquet(f"{out}/windows/epoch={epoch_id - 1}")
         ev = WM.seconds_to_micros("timestamp")
         x = WM.arrival_watermark(df, ev, delay_us)
-        if prior is not None:
-            x = x.withColumn("watermark_us", F.greatest(F.col("watermark_us"), F.lit(prior - delay_us)))
-        x = WM.classify_lateness(x, ev, size_us, lateness_s * WM.MICROS).persist()
+        if newest is not None:
+            x = x.withColumn("watermark_us", F.greatest(F.col("watermark_us"), F.lit(newest - delay_us)))
+            state = state.filter(last + F.lit(lateness_us) > F.lit(newest - delay_us))
+        x = WM.classify_lateness(x, ev, size_us, lateness_us).persist()
         try:
-            x.filter(F.col("class") != WM.TOO_LATE).write.mode("overwrite").parquet(
-                f"{out}/accepted/epoch={epoch_id}")
             x.filter(F.col("class") == WM.TOO_LATE).select(
                 "seq", "id", "timestamp", "temperature",
                 F.timestamp_micros("window_start_us").alias("window_start")).write.mode("overwrite").parquet(
                 f"{out}/late/epoch={epoch_id}")
-            x.agg(F.max(ev).alias("max_event_us")).write.mode("overwrite").parquet(
+            seen = [t for t in (newest, x.agg(F.max(ev)).first()[0]) if t is not None]
+            newest = max(seen, default=None)
+            accepted = x.filter(F.col("class") != WM.TOO_LATE)
+            passed = F.lit(False) if newest is None else last <= F.lit(newest - delay_us)
+            _window_state(state, accepted, keys, passed).write.mode("overwrite").parquet(f"{out}/windows/epoch={epoch_id}")
+            now = spark.read.schema(WINDOW_STATE).parquet(f"{out}/windows/epoch={epoch_id}")
+            (_first_firings(now.filter("fires")).unionByName(_corrections(state, accepted, keys))
+             .write.mode("overwrite").parquet(f"{out}/firings/epoch={epoch_id}"))
+            spark.createDataFrame([(newest,)], "max_event_us long").write.mode("overwrite").parquet(
                 f"{out}/watermark/epoch={epoch_id}")
         finally:
             x.unpersist()
@@ -279,10 +318,50 @@ def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str
     core.run_available(s.writeStream.foreachBatch(batch), checkpoint)
 
 
+def _window_state(state: DataFrame, accepted: DataFrame, keys: list[str], passed: Column) -> DataFrame:
+    """The windows' state after a batch; those whose end the watermark has ``passed`` have fired."""
+    on_time = F.col("class") == WM.ON_TIME
+    arrival = F.when(on_time, F.struct("arrived_at", "seq"))
+    new = accepted.groupBy(*keys).agg(
+        F.max(arrival).alias("arrival"), F.max_by("timestamp", arrival).alias("timestamp"),
+        F.min(F.when(on_time, F.col("temperature"))).alias("on_time_min"), F.min("temperature").alias("lowest"),
+        F.count_if(~on_time).alias("corrections")).withColumn("fired", F.lit(False))
+    both = state.drop("fires").unionByName(new).groupBy(*keys).agg(
+        F.max("arrival").alias("arrival"), F.max_by("timestamp", "arrival").alias("timestamp"),
+        F.min("on_time_min").alias("on_time_min"), F.min("lowest").alias("lowest"),
+        F.sum("corrections").alias("corrections"), F.max("fired").alias("fired"))
+    return both.select(*keys, "arrival", "timestamp", "on_time_min", "lowest", "corrections",
+                       (F.col("fired") | passed).alias("fired"),
+                       (~F.col("fired") & passed & F.col("arrival").isNotNull()).alias("fires"))
+
+
+def _first_firings(windows: DataFrame) -> DataFrame:
+    return windows.select("id", "window_start_us", F.lit(0).alias("firing"), "timestamp", F.col("on_time_min").alias("temperature"))
+
+
+def _corrections(state: DataFrame, accepted: DataFrame, keys: list[str]) -> DataFrame:
+    """One firing per late update of a batch: its time and the minimum of all rows accepted until then."""
+    until = Window.partitionBy(*keys).orderBy("arrived_at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    late = F.col("class") == WM.LATE_UPDATE
+    before = state.select(*keys, "lowest", "corrections")
+    return (accepted.withColumn("_lowest", F.min("temperature").over(until))
+            .withColumn("_n", F.count_if(late).over(until)).filter(late).join(before, keys, "left")
+            .select(*keys, (F.col("_n") + F.coalesce("corrections", F.lit(0))).cast("int").alias("firing"), "timestamp",
+                    F.least("_lowest", "lowest").alias("temperature")))
+
+
 def late_windows_result(spark: SparkSession, out: str, size_s: int = 5) -> DataFrame:
-    """Window results (firing 0 on time, then one per late row) of :func:`run_late_windows`."""
-    accepted = core.read_epochs(spark, f"{out}/accepted").drop("epoch")
-    return WM.window_firings(accepted, size_s * WM.MICROS)
+    """Window results (firing 0 on time, then one per late row) of :func:`run_late_windows`.
+
+    Windows that wait for the watermark are included with the rows they have so far.
+    """
+    windows = core.read_epochs(spark, f"{out}/windows")
+    newest = windows.agg(F.max("epoch")).first()[0]
+    waiting = windows.filter((F.col("epoch") == F.lit(newest)) & ~F.col("fired"))
+    firings = core.read_epochs(spark, f"{out}/firings").drop("epoch").unionByName(_first_firings(waiting))
+    return firings.select("id", F.timestamp_micros("window_start_us").alias("window_start"),
+                          F.timestamp_micros(F.col("window_start_us") + size_s * WM.MICROS).alias("window_end"),
+                          "firing", "timestamp", "temperature")
 
 
 def late_rows_result(spark: SparkSession, out: str) -> DataFrame:
