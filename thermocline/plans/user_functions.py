@@ -35,17 +35,9 @@ FROM (SELECT seq, id, ts, CAST(unnest(range(len(parts))) AS INTEGER) AS position
 
 
 def table_function_split(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:
-    """The user table function ``split(id, sep)`` joined laterally to each reading (DSL form).
-
-    The function is deterministic, so it runs once per distinct id (a lateral join
-    over the distinct ids) and its rows are joined back to the readings by id;
-    Python then handles thousands of ids instead of every reading. The planner
-    broadcasts the pieces only if their measured size is small.
-    """
+    """The user table function ``split(id, sep)`` joined laterally to each reading (DSL form)."""
     r = readings(spark, data_dir).select("seq", "id", F.col("timestamp").alias("ts"))
-    ids = r.select("id").filter(F.col("id").isNotNull()).distinct()
-    pieces = ids.lateralJoin(U.SplitTableFunction(F.col("id").outer(), F.lit(separator)))
-    return r.join(pieces, "id").select("seq", "id", "ts", "position", "word", "length")
+    return U.with_table_function(r, "id", U.SplitTableFunction, separator)
 
 
 TABLE_FUNCTION_SPLIT_SQL = LATERAL_ID_SPLIT_SQL
