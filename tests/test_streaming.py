@@ -120,19 +120,17 @@ def test_keyed_state_stream_matches_batch_snapshot(spark, data, tmp_path):
     same_rows(jobs.keyed_state_result(spark, land.ck), R.keyed_state_snapshot(valid))
 
 
-def test_event_timers_stream(spark, data, tmp_path):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_event_timers_stream_fires_each_timer_once(spark, data, tmp_path, max_files):
     from thermocline.operators.alerts import event_timers
     from thermocline.functions.text import event_time_ok
+    valid = data.filter(F.col("id").isNotNull() & event_time_ok("timestamp"))
     land = Landing(spark, data, str(tmp_path))
-    land.run_in_two_parts(lambda s, o, c: jobs.run_event_timers(spark, s, o, c))
-    got = jobs.append_result(spark, land.out)
-    batch = event_timers(data.filter(F.col("id").isNotNull() & event_time_ok("timestamp")))
-    same_rows(got.filter("channel = 'side'"), batch.filter("channel = 'side'"))
-    fired = got.filter("channel = 'timer'").select("id", "fire_time")
-    assert fired.count() > 0
-    # Every fired timer is one the batch form registers; a registration that arrives after
-    # the watermark passed its time fires at once, so such a late duplicate may fire again.
-    assert fired.distinct().exceptAll(batch.filter("channel = 'timer'").select("id", "fire_time")).count() == 0
+    land.run_in_two_parts(lambda s, o, c: jobs.run_event_timers(spark, s, o, c, max_files=max_files))
+    fired = spark.read.parquet(f"{land.out}/fired")
+    latest = valid.agg(F.max("timestamp")).first()[0]
+    assert fired.count() > 0 and fired.agg(F.max("fire_us")).first()[0] <= latest * 1_000_000
+    same_rows(jobs.event_timers_result(spark, land.out), event_timers(valid))
 
 
 @pytest.mark.parametrize("max_files", [None, 1])

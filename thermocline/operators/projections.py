@@ -80,12 +80,13 @@ def route_channels(df: DataFrame, threshold: float = 30.0, value: str = "tempera
             .filter(F.col(out).isNotNull()))
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Multiset union by column name; duplicates are kept."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def merge_selections(df: DataFrame, *conditions: Column) -> DataFrame:
+    """The rows that meet each condition, merged with duplicates kept.
+
+    A row comes out once for every condition that holds, so the input is read once.
+    """
+    times = sum((F.when(c, 1).otherwise(0) for c in conditions), F.lit(0))
+    return df.select(*df.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_again")).drop("_again")
 
 
 def connect_map(first: DataFrame, second: DataFrame,

@@ -178,11 +178,13 @@ def _event_rows(spark: SparkSession, data_dir: str, delay_s: float) -> DataFrame
 def _delta_fold_windows(spark: SparkSession, data_dir: str, size_us: int, slide_us: int | None,
                         delay_s: float) -> DataFrame:
     x = _event_rows(spark, data_dir, delay_s)
-    win = W.event_windows_us(x, F.col("_ev"), size_us, slide_us)
+    if slide_us is None:
+        win, groups = W.event_windows_us(x, F.col("_ev"), size_us), ["id", "window_start_us"]
+    else:
+        win, groups = W.event_window_blocks(x, "id", "_ev", size_us, slide_us), ["id", "_block", "window_start_us"]
     end = F.col("window_start_us") + F.lit(size_us)
     kept = win.filter(F.col("watermark_us").isNull() | (F.col("watermark_us") < end - F.lit(1000)))
-    folded = W.fold_in_order(kept, ["id", "window_start_us"], ARRIVAL, ["timestamp", "temperature"],
-                             W.delta_reducer())
+    folded = W.fold_in_order(kept, groups, ARRIVAL, ["timestamp", "temperature"], W.delta_reducer())
     return folded.select("id", F.timestamp_micros("window_start_us").alias("window_start"),
                          F.timestamp_micros(F.col("window_start_us") + size_us).alias("window_end"),
                          F.col("_acc.timestamp").alias("timestamp"),

@@ -157,15 +157,11 @@ WHERE previous IS NOT NULL AND abs(current - previous) >= 10.0
 def over_rows_count_avg(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
     """Per reading: count and mean over it and the two readings before it (event-time order)."""
     r = _valid(spark, data_dir).filter(F.col("timestamp").isNotNull())
-    members = W.over_rows(r.select("seq", "id", "timestamp", "temperature"), preceding,
-                          "id", ("timestamp", "seq"))
-    grouped = members.groupBy("id", "_target").agg(
-        F.max(F.when(F.col("_k") == 0, F.struct("seq", "timestamp"))).alias("_self"),
-        F.count(F.lit(1)).alias("cnt"),
-        F.avg("temperature").alias("avg_temperature"))
-    return grouped.filter(F.col("_self").isNotNull()).select(
-        F.col("_self.seq").alias("seq"), "id", F.col("_self.timestamp").alias("timestamp"),
-        "cnt", "avg_temperature")
+    rows = W.row_blocks(r.select("seq", "id", "timestamp", "temperature"), preceding, "id", ("timestamp", "seq"))
+    frame = W.last_rows(preceding, "id")
+    return (rows.withColumn("cnt", F.count("temperature").over(frame))
+            .withColumn("avg_temperature", F.avg("temperature").over(frame))
+            .filter(~F.col("_copy")).select("seq", "id", "timestamp", "cnt", "avg_temperature"))
 
 
 #: The Spark SQL form of :func:`over_rows_count_avg` over a view of readings.
@@ -214,12 +210,11 @@ FROM m GROUP BY id, window_no HAVING count(*) = 2
 
 def count_sliding_window_min(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading, the last ``size`` readings: first timestamp, minimum temperature."""
-    members = W.count_sliding_members(_valid(spark, data_dir), size, slide, "id")
-    g = members.groupBy("id", "row_no").agg(
-        F.max("_n").alias("_last"),
-        F.min_by("timestamp", "_n").alias("timestamp"),
-        F.min("temperature").alias("temperature"))
-    return g.filter(F.col("_last") == F.col("row_no")).select("id", "row_no", "timestamp", "temperature")
+    rows = W.row_blocks(_valid(spark, data_dir).select("seq", "id", "timestamp", "temperature", "arrived_at"), size - 1, "id")
+    frame = W.last_rows(size - 1, "id")
+    return (rows.withColumn("_first", F.first("timestamp").over(frame)).withColumn("_lowest", F.min("temperature").over(frame))
+            .filter(~F.col("_copy") & (F.col("_n") % slide == 0))
+            .select("id", F.col("_n").alias("row_no"), F.col("_first").alias("timestamp"), F.col("_lowest").alias("temperature")))
 
 
 COUNT_SLIDING_WINDOW_MIN_SQL = """

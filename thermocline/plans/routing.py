@@ -91,9 +91,8 @@ FROM readings WHERE temperature IS NOT NULL
 def union_high_low_all(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """The high stream, the low stream and the full stream merged, duplicates kept."""
     r = readings(spark, data_dir).select("seq", "id", "timestamp", "temperature")
-    high = r.filter(F.col("temperature") >= threshold)
-    low = r.filter(F.col("temperature") < threshold)
-    return P.union_all(high, low, r)
+    high, low = F.col("temperature") >= threshold, F.col("temperature") < threshold
+    return P.merge_selections(r, high, low, F.lit(True))
 
 
 UNION_HIGH_LOW_ALL_SQL = """

@@ -402,19 +402,42 @@ def keyed_state_result(spark: SparkSession, checkpoint: str, marker: str = "sens
 
 def run_event_timers(spark: SparkSession, source: str, out: str, checkpoint: str, delay_s: float = 1.0,
                      max_files: int | None = None) -> None:
-    """Side output of ids plus event-time timers per (id, time + delay) kept in keyed state.
+    """Every reading's id to the side output, and one event-time timer per (id, time + ``delay_s``).
 
-    The watermark is defined on the event-time column, which is then dropped and
-    the time carried as a number, so rows behind the watermark still reach the
-    processor (every reading goes to the side output) while timers follow it.
+    Keyed state remembers each timer for good, so setting it again does nothing, even after it
+    has fired. The watermark is the highest event time so far; a timer waits in ``out/pending``
+    until the watermark reaches it. State is keyed by id and time, which spreads a busy sensor
+    over all tasks. ``delay_s`` must be above zero: then the newest timer always waits, and the
+    watermark can be told from it.
     """
     core.use_rocksdb(spark)
-    s = (_readings(spark, source, max_files)
-         .filter(F.col("id").isNotNull() & event_time_ok("timestamp"))
-         .select("id", "seq", "timestamp", "arrived_at", F.timestamp_seconds("timestamp").alias("ts"))
-         .withWatermark("ts", "0 seconds")
-         .drop("ts"))
-    out_df = s.groupBy("id").transformWithStateInPandas(
-        processors.EventTimers(int(delay_s * 1000)), "channel string, seq long, id string, fire_time timestamp",
-        "Append", "EventTime")
-    core.run_available(out_df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    delay_us = int(delay_s * WM.MICROS)
+    s = _readings(spark, source, max_files).filter(F.col("id").isNotNull() & event_time_ok("timestamp"))
+    side = s.select("seq", "id").writeStream.outputMode("append").format("parquet").option("path", f"{out}/side")
+    core.run_available(side, f"{checkpoint}/side")
+    first_set = s.select("id", (WM.seconds_to_micros("timestamp") + F.lit(delay_us)).alias("fire_us")).dropDuplicates()
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        if epoch_id > 0:
+            df = df.unionByName(spark.read.schema(df.schema).parquet(f"{out}/pending/epoch={epoch_id - 1}"))
+        timers = df.persist()
+        try:
+            newest = timers.agg(F.max("fire_us")).first()[0] or 0
+            due = F.col("fire_us") <= F.lit(newest - delay_us)
+            timers.filter(due).write.mode("overwrite").parquet(f"{out}/fired/epoch={epoch_id}")
+            timers.filter(~due).write.mode("overwrite").parquet(f"{out}/pending/epoch={epoch_id}")
+        finally:
+            timers.unpersist()
+
+    core.run_available(first_set.writeStream.outputMode("append").foreachBatch(batch), f"{checkpoint}/timers")
+
+
+def event_timers_result(spark: SparkSession, out: str) -> DataFrame:
+    """Side output and timers of :func:`run_event_timers` once the input has ended, when all that wait fire."""
+    pending = core.read_epochs(spark, f"{out}/pending")
+    newest = pending.agg(F.max("epoch")).first()[0]
+    timers = core.read_epochs(spark, f"{out}/fired").unionByName(pending.filter(F.col("epoch") == F.lit(newest)))
+    side = spark.read.parquet(f"{out}/side").select(
+        F.lit("side").alias("channel"), "seq", "id", F.lit(None).cast("timestamp").alias("fire_time"))
+    return side.unionByName(timers.select(F.lit("timer").alias("channel"), F.lit(None).cast("long").alias("seq"), "id",
+                                          F.timestamp_micros("fire_us").alias("fire_time")))
