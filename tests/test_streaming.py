@@ -149,6 +149,32 @@ def test_late_windows_stream_fires_corrects_and_expires(spark, data, tmp_path, m
     same_rows(jobs.late_rows_result(spark, land.out).drop("window_start"), late)
 
 
+def test_topic_window_table_equals_a_replay_record_by_record(spark, sf001, tmp_path):
+    from thermocline.schema import TOPIC_SCHEMA
+    from thermocline.sources.tables import sensor_messages
+    from thermocline.sources.topic import parse_topic_readings
+    from thermocline.streaming import core
+    records = sensor_messages(spark, sf001)
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    middle = records.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    for part in (f"unix_micros(timestamp) <= {middle}", f"unix_micros(timestamp) > {middle}"):
+        records.filter(part).write.mode("append").parquet(landing)
+        jobs.run_topic_windows(core.read_folder(spark, landing, TOPIC_SCHEMA), out, ck)
+    want, late, newest = {}, 0, None
+    valid = parse_topic_readings(records)[0].filter("timestamp >= 946684800 AND timestamp < 4102444800")
+    for r in sorted(valid.collect(), key=lambda r: (r.event_ts, r.partition, r.offset)):
+        start = r.timestamp // 5 * 5
+        if newest is not None and newest - 1 >= start + 5 + 59.999:
+            late += 1
+        else:
+            low = want.get((r.id, start), (0, r.temperature))[1]
+            want[r.id, start] = (r.timestamp, min(low, r.temperature))
+        newest = max(newest or 0, r.timestamp)
+    got = {(r.id, int(r.window_start.timestamp())): (r.timestamp, r.temperature) for r in jobs.window_table_result(spark, out).collect()}
+    assert got == want
+    assert jobs.late_rows_result(spark, out).count() == late > 0
+
+
 def test_topic_streams_continue_after_the_last_record(spark, tmp_path):
     from thermocline.plans import ingest
     from thermocline.schema import TOPIC_SCHEMA

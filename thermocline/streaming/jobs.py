@@ -262,7 +262,7 @@ def topic_readings_result(spark: SparkSession, out: str) -> DataFrame:
 
 #: The state of a sensor's window: time and minimum of its on-time rows with the last one's arrival,
 #: the minimum of all accepted rows, the number of late ones, and whether it has fired (before, or now).
-WINDOW_STATE = ("id string, window_start_us long, arrival struct<arrived_at: timestamp, seq: long>, timestamp long, "
+WINDOW_STATE = ("id string, window_start_us long, arrival struct<arrived_at: timestamp, seq: {seq}>, timestamp long, "
                 "on_time_min double, lowest double, corrections long, fired boolean, fires boolean")
 
 
@@ -280,17 +280,34 @@ def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str
     the stream's age, and a replayed batch repeats its results. Read the firings
     with :func:`late_windows_result`.
     """
+    _late_windows(_readings(spark, source, max_files), out, checkpoint, size_s, delay_s, lateness_s)
+
+
+def run_topic_windows(records: DataFrame, out: str, checkpoint: str, size_s: int = 5, delay_s: float = 1.0,
+                      lateness_s: int = 60) -> None:
+    """:func:`run_late_windows` over a stream of topic records, which arrive by time, partition and offset.
+
+    The checkpoint holds the read positions. Read the table with :func:`window_table_result`.
+    """
+    valid, _ = parse_topic_readings(records)
+    s = valid.select("id", "timestamp", "temperature", F.col("event_ts").alias("arrived_at"),
+                     F.struct("partition", "offset").alias("seq"))
+    _late_windows(s, out, checkpoint, size_s, delay_s, lateness_s)
+
+
+def _late_windows(readings: DataFrame, out: str, checkpoint: str, size_s: int, delay_s: float, lateness_s: int) -> None:
+    spark = readings.sparkSession
     size_us, delay_us, lateness_us = size_s * WM.MICROS, int(delay_s * WM.MICROS), lateness_s * WM.MICROS
-    s = _readings(spark, source, max_files).filter(
-        F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
+    s = readings.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
+    state_schema = WINDOW_STATE.format(seq=s.schema["seq"].dataType.simpleString())
     keys = ["id", "window_start_us"]
     last = F.col("window_start_us") + F.lit(size_us - 1000)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        newest, state = None, spark.createDataFrame([], WINDOW_STATE)
+        newest, state = None, spark.createDataFrame([], state_schema)
         if epoch_id > 0:
             newest = spark.read.parquet(f"{out}/watermark/epoch={epoch_id - 1}").first()[0]
-            state = spark.read.schema(WINDOW_STATE).parquet(f"{out}/windows/epoch={epoch_id - 1}")
+            state = spark.read.schema(state_schema).parquet(f"{out}/windows/epoch={epoch_id - 1}")
         ev = WM.seconds_to_micros("timestamp")
         x = WM.arrival_watermark(df, ev, delay_us)
         if newest is not None:
@@ -307,7 +324,7 @@ def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str
             accepted = x.filter(F.col("class") != WM.TOO_LATE)
             passed = F.lit(False) if newest is None else last <= F.lit(newest - delay_us)
             _window_state(state, accepted, keys, passed).write.mode("overwrite").parquet(f"{out}/windows/epoch={epoch_id}")
-            now = spark.read.schema(WINDOW_STATE).parquet(f"{out}/windows/epoch={epoch_id}")
+            now = spark.read.schema(state_schema).parquet(f"{out}/windows/epoch={epoch_id}")
             (_first_firings(now.filter("fires")).unionByName(_corrections(state, accepted, keys))
              .write.mode("overwrite").parquet(f"{out}/firings/epoch={epoch_id}"))
             spark.createDataFrame([(newest,)], "max_event_us long").write.mode("overwrite").parquet(
@@ -364,6 +381,13 @@ def late_windows_result(spark: SparkSession, out: str, size_s: int = 5) -> DataF
                           "firing", "timestamp", "temperature")
 
 
+def window_table_result(spark: SparkSession, out: str, size_s: int = 5) -> DataFrame:
+    """One row per sensor and window: its last firing, so with all corrections so far."""
+    last = F.max_by(F.struct("timestamp", "temperature"), "firing")
+    return (late_windows_result(spark, out, size_s).groupBy("id", "window_start", "window_end").agg(last.alias("_w"))
+            .select("id", "window_start", "window_end", "_w.timestamp", "_w.temperature"))
+
+
 def late_rows_result(spark: SparkSession, out: str) -> DataFrame:
     """The late output of :func:`run_late_windows`."""
     return core.read_epochs(spark, f"{out}/late").drop("epoch")
