@@ -38,6 +38,18 @@ def test_byte_pairs_as_the_library(tokenizers, texts):
     assert token_counts.merge_table(path).totals(texts) == [len(w) for w in want]
 
 
+def test_runs_of_mixed_blanks_as_the_library(tokenizers):
+    """Tokens such as blank, no-break space, blank, no-break space reach across single blanks."""
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    r = random.Random(4)
+    texts = ["a \u00a0 \u00a0 b", *("a" + " \u00a0" * n + " b" for n in range(12)),
+             *("".join(r.choice("  \u00a0\u00a0\u2003\u202f\u3000\n\x1f\x85a!") for _ in range(r.randrange(20))) for _ in range(4000))]
+    want = [len(w) for w in library_ids(path, texts)[0]]
+    assert token_counts.merge_table(path).totals(texts) == want
+    v, e = byte_pairs.vocabulary(path), byte_pairs.encoder(path)
+    assert [len(i) // 4 for i in e.encode([v.fragments(t.encode()) for t in texts])] == want
+
+
 def test_words_as_the_library(tokenizers, texts):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     e = packing.word_encoder(path)

@@ -23,8 +23,10 @@ from thermocline.llm.byte_pairs import WORDS, byte_of_symbol
 from thermocline.llm.texts import map_texts
 
 _words = regex.compile(WORDS).findall
+#: Unicode's white space, as the vocabulary's word rule has it; Python's own class has more characters.
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Runs of blanks with the non-blanks after them: no word crosses from one to the next.
-_chunks = re.compile(r"\s*\S+|\s+", re.ASCII).findall
+_chunks = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
 REMEMBERED = 700_000
 NO_MERGE = np.int64(1) << 60
 
