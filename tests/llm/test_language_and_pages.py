@@ -117,6 +117,20 @@ def test_personal_values_keep_form_and_links(spark):
     assert replaced(spark, texts[:1], "other")[0] != new[0]
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    """All values are made up for the test."""
+    card = "4952935900253052"
+    texts = [card, f"{card} 123", "4952 9359 0025 3052 12/27", f"3 {card}", f"12 {card} 7 {card}-99", f"{card} 017-555-7713", f"{card} 97.51.17.173",
+             f"{card} 12a", "12 4952 9359 0025 3052", " ".join(["7"] * 9000) + f" {card}"]
+    new = replaced(spark, texts)
+    other = new[0]
+    assert other != card and luhn(other)
+    fours = " ".join(other[i:i + 4] for i in range(0, 16, 4))
+    assert new[1:5] == [f"{other} 123", f"{fours} 12/27", f"3 {other}", f"12 {other} 7 {other}-99"]
+    assert [t.split()[0] for t in new[5:8]] == [other] * 3 and "555-7713" not in new[5] and "97.51.17.173" not in new[6]
+    assert new[8] == f"12 {fours}" and new[9].endswith(f" {other}")
+
+
 def test_invalid_values_stay(spark):
     """Made-up numbers that only look like personal ones."""
     texts = ["4952935900253051", "2021-13-40", "999.1.1.1", "1.2.3.4.5", "v1234567890123456789012", "a@b", "x4952935900253052", "1850-01-01"]

@@ -8,6 +8,8 @@ without the key can turn them back or guess them by trying.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,22 @@ FORMS = {
     "date": r"(?<![\p{L}\p{N}.-])\d{4}-\d{2}-\d{2}(?![\p{L}\p{N}-])",
     "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
-    "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
 }
+#: Groups of digits, 13 digits or more in all, up to where a value of another form starts; card numbers lie in these.
+FORMS["card"] = (r"(?<![\p{L}\p{N}])(?=\d(?:[ -]?\d){12})\d++(?![\p{L}\p{N}])(?:[ -](?!" + "|".join(FORMS.values())
+                 + r")\d++(?![\p{L}\p{N}]))*+")
+#: Card numbers as they are mostly written: in one piece, in fours, or as four, six and the rest.
+USUAL_CARD = r"^[ -]?(?:\d{13,19}|(?:\d{4}[ -]){3}\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 ANY_FORM = "|".join(FORMS.values())
 #: 1900-01-01 to 2099-12-31 has 73,049 = 17 * 4,297 days.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 
 
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _digest_number(*parts: Column) -> Column:
     """A number below 2^60 from a SHA-256 digest of the parts."""
     return F.conv(F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 15), 16, 10).cast("long")
@@ -95,12 +106,52 @@ def permuted_name(name: Column, key: str, form: str) -> Column:
     return F.concat(p["a"], p["b"])
 
 
+def card_pseudonym(value: Column, key: str) -> Column:
+    """Another card number in the same writing; the last digit is the check digit and is worked out anew."""
+    payload = once(digits_of(value), lambda d: permuted_digits(F.substring(d, F.lit(1), F.length(d) - 1), key, "card"))
+    card = once(payload, lambda p: F.concat(p, ((10 - luhn_sum(F.concat(p, F.lit("0"))) % 10) % 10).cast("string")))
+    return once(card, lambda c: with_digits(value, c))
+
+
+def with_cards_replaced(run: Column, key: str) -> Column:
+    """Groups of digits with pseudonyms for the card numbers among them.
+
+    A card number may have other numbers beside it, such as its security code. From left to right, the
+    longest valid row of groups is taken, unless one in a usual writing starts inside it.
+    """
+    def chosen(groups: Column) -> Column:
+        def longest(i: Column) -> Column:
+            rows = F.transform(F.sequence(F.lit(19), F.lit(1), F.lit(-1)), lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, i + 1, n), "").alias("t")))
+            valid = F.filter(rows, lambda x: (i + x["n"] <= F.size(groups)) & F.length(digits_of(x["t"])).between(13, 19) & (luhn_sum(digits_of(x["t"])) % 10 == 0))
+            return once(valid, lambda v: F.struct(
+                i.alias("i"), F.coalesce(F.get(v, F.lit(0))["n"], F.lit(0)).alias("any"),
+                F.coalesce(F.get(F.filter(v, lambda x: x["t"].rlike(USUAL_CARD)), F.lit(0))["n"], F.lit(0)).alias("usual")))
+
+        def take(s: Column, x: Column, found: Column) -> Column:
+            blocked = F.exists(F.slice(found, x["i"] + 2, F.greatest(x["any"] - 1, F.lit(0))), lambda y: y["usual"] > 0)
+            n = F.when(x["i"] < s["end"], 0).when(x["usual"] > 0, x["usual"]).when(blocked, 0).otherwise(x["any"])
+            return once(n, lambda n: F.when(n > 0, F.struct(
+                (x["i"] + n).alias("end"), F.array_append(s["cards"], F.struct(x["i"].alias("i"), n.alias("n"))).alias("cards"))).otherwise(s))
+
+        found = F.transform(F.sequence(F.lit(0), F.size(groups) - 1), longest)
+        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<i:int,n:int>>").alias("cards"))
+        return once(found, lambda f: F.aggregate(f, start, lambda s, x: take(s, x, f))["cards"])
+
+    def replaced(groups: Column, cards: Column) -> Column:
+        # Before each card stand the groups since the last one; an empty card ends the row.
+        ends = F.array_append(cards, F.struct(F.size(groups).alias("i"), F.lit(0).alias("n")))
+        text = lambda start, n: F.array_join(F.slice(groups, start + 1, n), "")
+        since = lambda k: F.when(k == 0, 0).otherwise(F.get(cards, k - 1)["i"] + F.get(cards, k - 1)["n"])
+        return F.array_join(F.transform(ends, lambda c, k: F.concat(
+            text(since(k), c["i"] - since(k)), F.when(c["n"] > 0, once(text(c["i"], c["n"]), lambda t: card_pseudonym(t, key))).otherwise(""))), "")
+
+    groups = F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0))
+    return once(groups, lambda g: once(chosen(g), lambda c: replaced(g, c)))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value found by one of the forms; the value itself if it is not valid."""
     digits = digits_of(value)
-    # Card numbers: the last digit is the check digit and is worked out anew.
-    payload = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    card = F.transform(F.array(payload), lambda p: F.concat(p, ((10 - luhn_sum(F.concat(p, F.lit("0"))) % 10) % 10).cast("string")))[0]
     # Internet addresses: four bytes as two halves of 16 bits.
     byte = lambda i: F.split(value, r"\.")[i].cast("int")
     halves = permuted_pair(byte(0) * 256 + byte(1), byte(2) * 256 + byte(3), F.lit(65536), F.lit(65536), key, "address")
@@ -119,7 +170,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole("date"), F.when(day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), date).otherwise(value))
             .when(whole("address"), F.when(F.greatest(*(byte(i) for i in range(4))) < 256, address).otherwise(value))
             .when(whole("phone"), with_digits(value, phone))
-            .otherwise(F.when(luhn_sum(digits) % 10 == 0, with_digits(value, card)).otherwise(value)))
+            .otherwise(with_cards_replaced(value, key)))
 
 
 def pseudonymised(text: Column, key: str) -> Column:
@@ -136,6 +187,6 @@ def replace_personal_values(docs: DataFrame, key: str, text_col: str = "text") -
 
     Replaced are e-mail addresses (the part before @), dates written as yyyy-mm-dd from 1900 to 2099,
     IPv4 addresses, phone numbers of ten digits with or without a country code, and payment card
-    numbers with a right check digit. Values that fail their check stay as they are. Texts keep their length.
+    numbers with a right check digit, also with other numbers beside them. Values that fail their check stay as they are. Texts keep their length.
     """
     return docs.withColumn(text_col, pseudonymised(F.col(text_col), key))
