@@ -131,6 +131,26 @@ def test_card_numbers_beside_other_numbers(spark):
     assert new[8] == f"12 {fours}" and new[9].endswith(f" {other}")
 
 
+def test_european_values(spark):
+    """All values are made up for the test."""
+    texts = ["2001-02-28", "2001-02-28T10:15:00Z", "28.02.2001.", "28/02/2001", "02/28/2001", "2001/02/28", "on 1.2.2001, 9",
+             "+33 6 12 34 56 78", "06 12 34 56 78", "+49 171 1234567", "+34 612 345 678 28.02.2001", "+491711234567",
+             "DE89 3704 0044 0532 0130 00 BIC", "GB82WEST12345698765432", "DE88 3704 0044 0532 0130 00", "31.02.2001", "+49 171 1234567 4952935900253052"]
+    new = replaced(spark, texts)
+    y, m, d = new[0].split("-")
+    assert new[0] != texts[0]
+    assert new[1:6] == [f"{y}-{m}-{d}T10:15:00Z", f"{d}.{m}.{y}.", f"{d}/{m}/{y}", f"{m}/{d}/{y}", f"{y}/{m}/{d}"]
+    assert re.fullmatch(r"on \d+\.\d+\.\d{4}, 9", new[6]) and new[6] != texts[6]
+    assert re.fullmatch(r"\+33 \d( \d\d){4}", new[7]) and new[7][4:] == new[8][1:] != texts[8][1:]
+    assert re.fullmatch(r"\+49 \d{3} \d{7}", new[9]) and new[9].replace(" ", "") == new[11] != texts[11]
+    assert re.fullmatch(rf"\+34 \d{{3}} \d{{3}} \d{{3}} {d}\.{m}\.{y}", new[10]) and "612 345 678" not in new[10]
+    for old, value in zip(texts[12:14], (new[12].removesuffix(" BIC"), new[13])):
+        plain = value.replace(" ", "")
+        assert value[:2] == old[:2] and value not in old and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert new[14:16] == texts[14:16]
+    assert new[16].startswith(new[9] + " ") and "4952935900253052" not in new[16]
+
+
 def test_invalid_values_stay(spark):
     """Made-up numbers that only look like personal ones."""
     texts = ["4952935900253051", "2021-13-40", "999.1.1.1", "1.2.3.4.5", "v1234567890123456789012", "a@b", "x4952935900253052", "1850-01-01"]

@@ -14,13 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Characters of bank account numbers (IBAN) after country and check number.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FO|GL|NL", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|XK", 17: "CH|CR|HR|LI|LV",
+    18: "BG|BH|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST", 22: "IS|TR",
+    23: "FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU", 27: "MT|SC", 28: "LC",
+}
+#: Calling codes of one and two digits; all others have three.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Forms of values, each bounded so that it never starts or ends inside a longer number or word.
 FORMS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "date": r"(?<![\p{L}\p{N}.-])\d{4}-\d{2}-\d{2}(?![\p{L}\p{N}-])",
+    "account": r"(?<![\p{L}\p{N}])(?:" + "|".join(rf"(?:{c})\d\d(?: ?[A-Z\d]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items()) + r")(?![\p{L}\p{N}])",
+    "date": (r"(?<![\p{L}\p{N}./-])(?:\d{4}(?:-\d{2}-|/\d{2}/)\d{2}|\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4})"
+             r"(?:(?=[Tt]\d{2}(?!\d{3}))|(?![\p{L}\p{N}-]|[./]\d))"),
     "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
+    "pairs": r"(?<![\p{L}\p{N}])0[1-9](?:[ .-]\d{2}){4}(?![\p{L}\p{N}])",
 }
+#: A plus, then 8 to 15 digits, up to where a value of another form or a long number starts.
+FORMS["international"] = (r"(?<![\p{L}\p{N}])\+[1-9](?:(?:[ ./-](?!" + "|".join(FORMS[f] for f in ("date", "address", "phone", "pairs"))
+                          + r"|\d{4}[ -]?\d{4}[ -]?\d{4}))?\(?\d\)?){7,14}(?![\p{L}\p{N}])")
 #: Groups of digits, 13 digits or more in all, up to where a value of another form starts; card numbers lie in these.
 FORMS["card"] = (r"(?<![\p{L}\p{N}])(?=\d(?:[ -]?\d){12})\d++(?![\p{L}\p{N}])(?:[ -](?!" + "|".join(FORMS.values())
                  + r")\d++(?![\p{L}\p{N}]))*+")
@@ -149,6 +163,53 @@ def with_cards_replaced(run: Column, key: str) -> Column:
     return once(groups, lambda g: once(chosen(g), lambda c: replaced(g, c)))
 
 
+def rest_by_97(account: Column) -> Column:
+    """The rest of an account number divided by 97, with letters read as 10 to 35."""
+    number = lambda c: F.when(c.rlike("^[0-9]$"), F.ascii(c) - 48).otherwise(F.ascii(c) - 55)
+    return F.aggregate(F.transform(F.split(account, ""), number), F.lit(0), lambda s, x: (s * F.when(x > 9, 100).otherwise(10) + x) % 97)
+
+
+def account_pseudonym(value: Column, key: str) -> Column:
+    """Another account number of the same country and writing with a right check number; the value itself if its own is wrong."""
+    def replaced(plain: Column) -> Column:
+        country = F.substring(plain, 1, 2)
+        new = once(permuted_name(F.substring(plain, 5, 40), key, "account"), lambda n: F.concat(
+            country, F.lpad((98 - rest_by_97(F.concat(n, country, F.lit("00")))).cast("string"), 2, "0"), n))
+        place = lambda i: F.length(F.replace(F.substring(value, F.lit(1), i + 1), F.lit(" "), F.lit("")))
+        spaced = once(new, lambda n: F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c == " ", c).otherwise(F.substring(n, place(i), F.lit(1)))), ""))
+        return F.when(rest_by_97(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4))) == 1, spaced).otherwise(value)
+
+    return once(F.replace(value, F.lit(" "), F.lit("")), replaced)
+
+
+def date_pseudonym(value: Column, key: str) -> Column:
+    """Another day from 1900 to 2099 in the same writing; days are permuted by their number.
+
+    Dates that end with the year have the day first, or the month if only that gives a date.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    orders = {"ymd": r"^(\d{4})\D(\d+)\D(\d+)$", "dmy": r"^(\d+)\D(\d+)\D(\d{4})$", "mdy": r"^(\d+)\D(\d+)\D(\d{4})$"}
+
+    def day(order: str) -> Column:
+        part = lambda c: F.regexp_extract(value, orders[order], order.index(c) + 1)
+        date = F.concat_ws("-", part("y"), F.lpad(part("m"), 2, "0"), F.lpad(part("d"), 2, "0"))
+        n = F.datediff(F.try_to_date(date, "yyyy-MM-dd"), first)
+        return F.when(n.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), F.struct(n.alias("n"), F.lit(order).alias("order")))
+
+    def written(d: Column) -> Column:
+        parts = permuted_pair(F.floor(d["n"] / DAY_PARTS[1]), d["n"] % DAY_PARTS[1], F.lit(DAY_PARTS[0]), F.lit(DAY_PARTS[1]), key, "date")
+        new = once(parts, lambda p: F.date_add(first, (p["a"] * DAY_PARTS[1] + p["b"]).cast("int")))
+        sign = F.regexp_extract(value, r"\D", 0)
+        # Days and months of one digit are written so in the whole date.
+        short = value.rlike(r"(?:^|\D)\d(?:\D|$)")
+        number = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+        row = lambda *parts: F.concat(parts[0], sign, parts[1], sign, parts[2])
+        return once(new, lambda x: once(F.struct(F.year(x).cast("string").alias("y"), number(F.month(x)).alias("m"), number(F.day(x)).alias("d")), lambda p: (
+            F.when(d["order"] == "ymd", row(p["y"], p["m"], p["d"])).when(d["order"] == "dmy", row(p["d"], p["m"], p["y"])).otherwise(row(p["m"], p["d"], p["y"])))))
+
+    return F.coalesce(once(F.coalesce(*map(day, orders)), written), value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value found by one of the forms; the value itself if it is not valid."""
     digits = digits_of(value)
@@ -157,19 +218,20 @@ def pseudonym(value: Column, key: str) -> Column:
     halves = permuted_pair(byte(0) * 256 + byte(1), byte(2) * 256 + byte(3), F.lit(65536), F.lit(65536), key, "address")
     address = F.transform(F.array(halves), lambda h: F.concat_ws(".", *(x.cast("string") for x in (
         F.floor(h["a"] / 256), h["a"] % 256, F.floor(h["b"] / 256), h["b"] % 256))))[0]
-    # Dates: the day's number in two centuries.
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    parts = permuted_pair(F.floor(day / DAY_PARTS[1]), day % DAY_PARTS[1], F.lit(DAY_PARTS[0]), F.lit(DAY_PARTS[1]), key, "date")
-    date = F.transform(F.array(parts), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * DAY_PARTS[1] + p["b"]).cast("int")).cast("string"))[0]
     # Phone numbers keep their country code.
     local = F.right(digits, F.lit(10))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(local, key, "phone"))
+    code = F.regexp_extract(digits, CALLING_CODE, 0)
+    abroad = F.concat(code, once(F.substring(digits, F.length(code) + 1, F.length(digits)), lambda d: permuted_digits(d, key, "phone")))
     email = F.concat(permuted_name(F.substring_index(value, "@", 1), key, "email"), F.lit("@"), F.substring_index(value, "@", -1))
     whole = lambda form: value.rlike(f"^(?:{FORMS[form]})$")
     return (F.when(F.instr(value, "@") > 0, email)
-            .when(whole("date"), F.when(day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), date).otherwise(value))
+            .when(whole("account"), account_pseudonym(value, key))
+            .when(whole("date"), date_pseudonym(value, key))
             .when(whole("address"), F.when(F.greatest(*(byte(i) for i in range(4))) < 256, address).otherwise(value))
-            .when(whole("phone"), with_digits(value, phone))
+            .when(whole("phone"), once(phone, lambda p: with_digits(value, p)))
+            .when(whole("pairs"), once(F.concat(F.lit("0"), permuted_digits(F.substring(digits, 2, 9), key, "phone")), lambda p: with_digits(value, p)))
+            .when(F.startswith(value, F.lit("+")), once(abroad, lambda p: with_digits(value, p)))
             .otherwise(with_cards_replaced(value, key)))
 
 
@@ -185,8 +247,11 @@ def pseudonymised(text: Column, key: str) -> Column:
 def replace_personal_values(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in ``text_col``; all columns and rows stay, and null texts stay null.
 
-    Replaced are e-mail addresses (the part before @), dates written as yyyy-mm-dd from 1900 to 2099,
-    IPv4 addresses, phone numbers of ten digits with or without a country code, and payment card
-    numbers with a right check digit, also with other numbers beside them. Values that fail their check stay as they are. Texts keep their length.
+    Replaced are e-mail addresses (the part before @); dates from 1900 to 2099 written as yyyy-mm-dd,
+    yyyy/mm/dd or with the year last after points, slashes or hyphens, also with a time after them;
+    IPv4 addresses; phone numbers of ten digits in North American writing or in pairs (06 12 34 56 78),
+    and all that start with a plus and the country's code; bank account numbers (IBAN) with a right
+    check number; and payment card numbers with a right check digit, also with other numbers beside
+    them. Values that fail their check stay as they are.
     """
     return docs.withColumn(text_col, pseudonymised(F.col(text_col), key))
