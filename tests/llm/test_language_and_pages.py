@@ -65,6 +65,13 @@ def test_page_verdicts(spark, url, want):
     assert tuple(url_filter.judge(pages, RULES).first()) == (1, *want)
 
 
+@pytest.mark.parametrize("address, want", [
+    ("https://ads-track.example.org/", True), ("https://ads.tracker.example.org/", True), ("https://spam-farm.example.org/", True),
+    ("https://farm.example.org/", False), ("https://track.example.org/downloads", False)])
+def test_advertising_and_spam_addresses(address, want):
+    assert url_filter.unwanted(address) == want
+
+
 def slow_search(rows, k):
     ok = [(i, [int(np.floor(1024 * float(x))) for x in v]) for i, v in rows if i is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)]
     out = {}

@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Terms that block an address on their own: adult content, gambling, medicine spam.
+#: Terms that block an address on their own: adult content, gambling, medicine and other spam.
 STRICT = ("adult", "porn", "porno", "xxx", "sex", "hentai", "escort", "escorts", "casino", "casinos", "gambling",
-          "slots", "viagra", "cialis", "cheap-pills")
+          "slots", "viagra", "cialis", "cheap-pills", "spam")
 #: Terms that clean addresses have too; several different ones block.
-SOFT = ("bet", "bets", "betting", "bonus", "cam", "cheap", "dating", "deal", "deals", "discount", "free", "girls", "jackpot",
-        "live", "loan", "loans", "lottery", "nude", "pharmacy", "pills", "poker", "prize", "win", "winner")
+SOFT = ("ads", "bet", "bets", "betting", "bonus", "cam", "cheap", "dating", "deal", "deals", "discount", "farm", "free", "girls", "jackpot",
+        "live", "loan", "loans", "lottery", "nude", "pharmacy", "pills", "poker", "prize", "track", "tracker",
+        "win", "winner")
 SOFT_HITS = 2
 
 
