@@ -16,7 +16,10 @@ from thermocline.sources.tables import load
 
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; those without any letter go."""
-    predict = language.predictor(language.learn(docs))
+    samples = language.learn(docs)
+    if not samples:  # without labelled texts every language is unknown, which says nothing about a document
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predict = language.predictor(samples)
     return docs.filter(predict(F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,3 +20,8 @@ def test_stages_keep_columns_and_clean_documents(spark, tokenizers, docs, no_doc
             assert counts[2] < counts[1] and counts[4] == counts[3] > 40
         packed = corpus_pipeline.STAGES[-1][1](spark, d, "")
         assert packed.select("doc_id").distinct().count() == counts[4]
+
+
+def test_documents_without_language_labels_stay(spark, docs, rows):
+    kept = corpus_pipeline.identified_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {i for i, t, *_ in rows if any(c.isalpha() for c in t or "")}
