@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.llm import byte_pairs, exact_dedup, language, packing, pseudonyms, simhash, substrings, token_counts, topk, url_filter
+from thermocline.llm import byte_pairs, exact_dedup, language, mixture, packing, pseudonyms, simhash, substrings, token_counts, topk, url_filter
 from thermocline.sources.tables import load
 
 #: Verdicts by host and path; the most specific rule decides.
@@ -92,3 +92,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts and whether it is the one kept."""
     return exact_dedup.equal_text_groups(load(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents mixed by source to one and a half times their words, in training order.
+
+    The first source by name weighs 5 on average and fades out, the second weighs 2 throughout, the
+    third weighs 1 and comes in late; then the weights repeat.
+    """
+    weights = F.array(*[F.array(*map(F.lit, w)) for w in ((6.0, 5.0, 4.0), (2.0, 2.0, 2.0), (0.0, 1.0, 2.0))])
+    docs = load(spark, data_dir, "documents")
+    mixed = mixture.mix(docs, F.get(weights, (F.col("number") % 3).cast("int")), total=1.5, most=2.0)
+    return mixture.in_training_order(mixed).select("doc_id", "size", "source_size", "target", "taken", "source", "due")

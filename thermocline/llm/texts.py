@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
-SPARK = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "binary": T.BinaryType(), "boolean": T.BooleanType()}
+ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(),
+         "runs": pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "period")]))}
+SPARK = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "binary": T.BinaryType(), "boolean": T.BooleanType(),
+         "runs": T.ArrayType(T.StructType([T.StructField(n, T.LongType()) for n in ("start", "length", "period")]))}
 #: Bytes of text that become Python objects at the same time; a longer text is handled alone.
 AT_ONCE = 2 << 20
 
