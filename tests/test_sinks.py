@@ -9,12 +9,15 @@ import os
 import sys
 import uuid
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from thermocline.plans import delivery
 from thermocline.sinks import clients, files
+from thermocline.schema import LINE_SCHEMA
 from thermocline.sinks.upsert import latest_per_key
+from thermocline.sources.landing import declare_csv_table
 from thermocline.sources.tables import readings
 
 # The fake clients below run inside executor tasks; ship them with the closures.
@@ -162,3 +165,46 @@ def test_landing_fanout_feeds_every_sink_from_one_parse(spark, sf001, tmp_path):
     assert docs == {str(r.line_no) for r in staged.select("line_no").collect()}
     final = {r.id: r.temperature for r in table.collect()}
     assert all(final[k] == v for k, v in latest.items())
+
+
+def open_file_database(path):
+    """An embedded database in a file, which one process at a time can open."""
+    import duckdb
+
+    return duckdb.connect(path)
+
+
+def test_merge_batch_merges_once_per_batch(spark, tmp_path):
+    connect = functools.partial(open_file_database, str(tmp_path / "db"))
+    con = connect()
+    con.execute("CREATE TABLE sensor_temp (id VARCHAR PRIMARY KEY, temperature DOUBLE)")
+    con.execute("CREATE TABLE sensor_temp_staging (batch_id VARCHAR, id VARCHAR, temperature DOUBLE)")
+    con.execute("CREATE TABLE sensor_temp_batches (batch_id VARCHAR PRIMARY KEY)")
+    con.execute("INSERT INTO sensor_temp VALUES ('a', 1.0), ('b', 2.0)")
+    con.execute("INSERT INTO sensor_temp_staging VALUES ('one', 'c', 9.0)")  # left by a task that was repeated
+    con.close()
+
+    def merged(rows, batch):
+        clients.merge_batch(spark.createDataFrame(rows, "id string, temperature double").coalesce(1), "sensor_temp", "id", "temperature", connect, batch)
+        con = connect()
+        try:
+            assert con.execute("SELECT count(*) FROM sensor_temp_staging").fetchone() == (0,)
+            return dict(con.execute("SELECT * FROM sensor_temp").fetchall())
+        finally:
+            con.close()
+
+    assert merged([("b", 5.0), ("c", 9.0)], "one") == {"a": 1.0, "b": 5.0, "c": 9.0}
+    assert merged([("b", 7.0)], "two") == {"a": 1.0, "b": 7.0, "c": 9.0}
+    assert merged([("b", 5.0), ("c", 9.0)], "one") == {"a": 1.0, "b": 7.0, "c": 9.0}  # delivered again
+
+
+def test_declared_table_enforces_its_types(spark, tmp_path):
+    lines = [" a ,1, 2.5", "b,2,3,4", ",3,1.0", "x" * 21 + ",4,1.0", 'q"\\,5,1e3', "c,six,1.0"]
+    data = spark.createDataFrame([(i, "f", None, x) for i, x in enumerate(lines)], LINE_SCHEMA)
+    table = declare_csv_table(spark, data, "declared", str(tmp_path / "declared"))
+    assert [r[:4] for r in table.orderBy("line_no").collect()] == [(0, " a ", 1, 2.5), (4, 'q"\\', 5, 1000.0)]
+    assert {r.line_no for r in spark.table("declared_rejected").collect()} == {1, 2, 3, 5}
+    name = next(t.name for t in spark.catalog.listTables() if t.name.startswith("declared_") and not t.isTemporary)
+    assert dict(row[:2] for row in spark.sql(f"DESCRIBE {name}").collect())["id"] == "varchar(20)"
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH|length"):
+        spark.sql(f"INSERT INTO {name} VALUES (9, '{'y' * 21}', 1, 1.0)")

@@ -27,9 +27,9 @@ def same_rows(a, b):
 class Landing:
     """Readings cut into arrival-ordered files that land in two parts."""
 
-    def __init__(self, spark, df, root, parts=4):
+    def __init__(self, spark, df, root, parts=4, order=("arrived_at", "seq")):
         staged = os.path.join(root, "staged")
-        (df.repartitionByRange(parts, "arrived_at", "seq").sortWithinPartitions("arrived_at", "seq")
+        (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
          .write.parquet(staged))
         self.files = sorted(glob.glob(os.path.join(staged, "part-*.parquet")))
         self.landing, self.out, self.ck = (os.path.join(root, n) for n in ("landing", "out", "ck"))

@@ -229,7 +229,7 @@ class TopTwoTemperatures(TableAggregateFunction):
 HELD_KEYS = 100_000
 
 
-def _ddl(fields:Sequence[tuple[str, str]]) -> str:
+def _ddl(fields: Sequence[tuple[str, str]]) -> str:
     return ", ".join(f"`{n}` {t}" for n, t in fields)
 
 
@@ -258,7 +258,7 @@ def _partial(df: DataFrame, key: str, value: str, fn: AggregateFunction, held_ke
 
 
 def _merged(df: DataFrame, key: str, value: str, fn: AggregateFunction, finish: Callable[[tuple], list[tuple]],
-            output: Sequence[tuple[str, str]], held_keys: int) -> DataFrame:
+            output: Sequence[tuple[str, str]], held_keys: int, before: DataFrame | None = None) -> DataFrame:
     """Phase 2: accumulators shuffled and sorted by key, merged one after the other.
 
     A task holds one key's accumulator and the results of one Arrow batch.
@@ -282,8 +282,10 @@ def _merged(df: DataFrame, key: str, value: str, fn: AggregateFunction, finish:
         if current is not None:
             yield pd.DataFrame([(current, *r) for r in finish(acc)], columns=names)
 
-    parts = _partial(df, key, value, fn, held_keys).repartition(n, key).sortWithinPartitions(key)
-    return parts.mapInPandas(merge_sorted, _ddl(fields))
+    parts = _partial(df, key, value, fn, held_keys)
+    if before is not None:
+        parts = parts.unionByName(before)
+    return parts.repartition(n, key).sortWithinPartitions(key).mapInPandas(merge_sorted, _ddl(fields))
 
 
 def aggregate_by_key(df: DataFrame, key: str, value: str, fn: AggregateFunction,
@@ -298,6 +300,30 @@ def flat_aggregate_by_key(df: DataFrame, key: str, value: str, fn: TableAggregat
     return _merged(df, key, value, fn, fn.emit, fn.output, held_keys)
 
 
+def accumulator_schema(key: str, key_type: str, fn: AggregateFunction) -> str:
+    return _ddl([(key, key_type), *fn.accumulator])
+
+
+def accumulators(df: DataFrame, key: str, value: str, fn: AggregateFunction, before: DataFrame | None = None,
+                 held_keys: int = HELD_KEYS) -> DataFrame:
+    """One accumulator per key, merged with those of ``before``; :func:`results` turns them into values."""
+    return _merged(df, key, value, fn, lambda acc: [acc], fn.accumulator, held_keys, before)
+
+
+def results(accumulated: DataFrame, key: str, fn: AggregateFunction, out: str = "result") -> DataFrame:
+    """The rows that a user aggregate gives for finished accumulators."""
+    several = isinstance(fn, TableAggregateFunction)
+    fields = [(key, accumulated.schema[key].dataType.simpleString()), *(fn.output if several else [(out, fn.result_type)])]
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = [(k, *r) for k, *acc in pdf.itertuples(index=False, name=None)
+                    for r in (fn.emit(tuple(acc)) if several else [(fn.result(tuple(acc)),)])]
+            yield pd.DataFrame(rows, columns=[n for n, _ in fields])
+
+    return accumulated.select(key, *[n for n, _ in fn.accumulator]).mapInPandas(finish, _ddl(fields))
+
+
 def grouped_agg_udf(fn: AggregateFunction) -> Callable[..., Column]:
     """The same user aggregate as a grouped-aggregate pandas UDF, callable from SQL.
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermocline.functions.text import event_time_ok
 from thermocline.operators import watermarks as WM
 from thermocline.operators import windows as W
 from thermocline.schema import ARRIVAL
-from thermocline.session import use_utc
+from thermocline.session import run_dir, use_utc
 from thermocline.sources.tables import readings
 
 US = WM.MICROS
@@ -91,17 +92,28 @@ def _classified(spark: SparkSession, data_dir: str, size_s: int = 5, delay_s: fl
     return WM.classify_lateness(x, ev, size_s * US, lateness_s * US)
 
 
+def _routed(spark: SparkSession, data_dir: str, out_dir: str | None, job: str, size_s: int, delay_s: float,
+            lateness_s: int) -> tuple[DataFrame, DataFrame]:
+    """Accepted readings and those that come too late, written apart in one pass."""
+    path = out_dir or run_dir(spark, job)
+    x = _classified(spark, data_dir, size_s, delay_s, lateness_s).select(
+        "seq", "id", "timestamp", "temperature", "arrived_at", "window_start_us", "class")
+    x.withColumn("output", F.when(F.col("class") == WM.TOO_LATE, "late").otherwise("main")).write.mode("errorifexists").partitionBy("output").parquet(path)
+    written = spark.read.schema(T.StructType([*x.schema, T.StructField("output", T.StringType())])).parquet(path)
+    return tuple(written.filter(F.col("output") == o).drop("output") for o in ("main", "late"))
+
+
 def late_window_minimum(spark: SparkSession, data_dir: str, size_s: int = 5, delay_s: float = 1.0,
-                        lateness_s: int = 60) -> DataFrame:
+                        lateness_s: int = 60, out_dir: str | None = None) -> DataFrame:
     """5 s windows with allowed lateness: the on-time result and one correction per late row.
 
     Firing 0 covers a window's on-time rows. Every late row accepted within the
     allowed lateness fires again over all accepted rows arrived so far: its own
     timestamp (it is the last arrival) and the running minimum. Rows later than
-    that are left out (see :func:`late_rows_output`).
+    that go to the late output in ``out_dir``.
     """
-    x = _classified(spark, data_dir, size_s, delay_s, lateness_s)
-    return WM.window_firings(x, size_s * US)
+    main, _ = _routed(spark, data_dir, out_dir, "late_window_minimum", size_s, delay_s, lateness_s)
+    return WM.window_firings(main, size_s * US)
 
 
 _CLASSIFIED_SQL = """
@@ -137,12 +149,10 @@ FROM l WHERE class = 'late_update'
 
 
 def late_rows_output(spark: SparkSession, data_dir: str, size_s: int = 5, delay_s: float = 1.0,
-                     lateness_s: int = 60) -> DataFrame:
-    """Readings too late for their window and its allowed lateness: the late side output."""
-    x = _classified(spark, data_dir, size_s, delay_s, lateness_s)
-    return (x.filter(F.col("class") == WM.TOO_LATE)
-            .select("seq", "id", "timestamp", "temperature",
-                    F.timestamp_micros("window_start_us").alias("window_start")))
+                     lateness_s: int = 60, out_dir: str | None = None) -> DataFrame:
+    """Readings too late for their window and its allowed lateness, from their own output in ``out_dir``."""
+    _, late = _routed(spark, data_dir, out_dir, "late_rows_output", size_s, delay_s, lateness_s)
+    return late.select("seq", "id", "timestamp", "temperature", F.timestamp_micros("window_start_us").alias("window_start"))
 
 
 LATE_ROWS_OUTPUT_SQL = _CLASSIFIED_SQL + """

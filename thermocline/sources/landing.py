@@ -7,6 +7,8 @@ line lands in exactly one of the two outputs whatever the grouping of files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,24 +49,25 @@ def parse_landing(lines: DataFrame, keep: tuple[str, ...] = ("line_no", "file_na
     return readings, quarantine
 
 
-def declare_csv_table(spark: SparkSession, lines: DataFrame, name: str, max_id_length: int = 20) -> DataFrame:
+def declare_csv_table(spark: SparkSession, lines: DataFrame, name: str, path: str, max_id_length: int = 20) -> DataFrame:
     """Declare a typed CSV table over landed lines in SQL DDL, with a processing-time column.
 
-    ``name`` is (re)created as ``(line_no, id, ts, temperature, pt)``: lines that split
-    on ``,`` into exactly three fields with an id of 1 to ``max_id_length`` characters,
-    an integer and a decimal number (blanks around numbers allowed); ``pt`` is the
-    query's wall-clock time. Rejected lines are declared as ``<name>_rejected``.
+    Lines that split on ``,`` into exactly three fields with an id of 1 to ``max_id_length``
+    characters, an integer and a decimal number (blanks around numbers allowed) are inserted into a
+    new catalog table in ``path``, which enforces the id's length. The view ``name`` replaces
+    any earlier one and adds ``pt``, the query's wall-clock time. Rejected lines are the view
+    ``<name>_rejected``.
     """
-    source = f"{name}_lines"
+    source, table = f"{name}_lines", f"{name}_{uuid.uuid4().hex}"
     lines.withColumn("_f", parse_exact_csv_fields("line", max_id_length)).createOrReplaceTempView(source)
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {name} (line_no, id, ts, temperature, pt) AS
-        SELECT line_no, CAST(_f.id AS STRING), CAST(_f.timestamp AS BIGINT),
-               CAST(_f.temperature AS DOUBLE), current_timestamp()
-        FROM {source} WHERE _f IS NOT NULL""")
+        CREATE TABLE {table} (line_no BIGINT, id VARCHAR({max_id_length}) NOT NULL, ts BIGINT, temperature DOUBLE)
+        USING csv OPTIONS (ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', escape '"')
+        LOCATION '{path}'""")
+    spark.sql(f"""
+        INSERT INTO {table} SELECT line_no, _f.id, _f.timestamp, _f.temperature FROM {source} WHERE _f IS NOT NULL""")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT *, current_timestamp() AS pt FROM {table}")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW {name}_rejected AS
         SELECT line_no, file_name, line FROM {source} WHERE _f IS NULL""")
     return spark.table(name)
-
-

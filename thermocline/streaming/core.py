@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from thermocline.sinks import topic
+
 #: Keyed state of large streams does not fit in the JVM heap; RocksDB keeps it on
 #: local disk and snapshots it into the checkpoint.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,9 +64,15 @@ def epoch_writer(path: str, before_commit: Callable[[int], None] | None = None
     return write
 
 
-def read_epochs(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by :func:`epoch_writer`, with their ``epoch``."""
-    return spark.read.option("basePath", path).parquet(f"{path}/epoch=*")
+def publish(spark: SparkSession, path: str, broker: tuple[str, str]) -> None:
+    """Send the messages of a written table to a topic (servers, topic)."""
+    topic.publish(spark.read.parquet(path), *broker)
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows written by :func:`epoch_writer`, with their ``epoch``; a ``schema`` allows reading while the stream runs."""
+    reader = spark.read.schema(f"{schema}, epoch int") if schema else spark.read
+    return reader.option("basePath", path).parquet(f"{path}/epoch=*")
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

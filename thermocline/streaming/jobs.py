@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from thermocline.functions.text import event_time_ok, java_split
 from thermocline.operators import watermarks as WM
@@ -93,7 +94,7 @@ def run_upsert(spark: SparkSession, source: str, out: str, checkpoint: str,
         latest = df.groupBy("id").agg(last.alias("_l")).select("id", "_l.*")
         epoch(latest, epoch_id)
         if connect is not None:
-            clients.jdbc_upsert(latest, table, "id", "temperature", connect)
+            clients.merge_batch(latest, table, "id", "temperature", connect, f"{checkpoint}#{epoch_id}")
 
     core.run_available(s.writeStream.foreachBatch(batch), checkpoint)
 
@@ -175,6 +176,23 @@ def top_two_result(spark: SparkSession, out: str) -> DataFrame:
     return core.latest_per_key(spark, out, ["id", "rank"]).select("id", "temp", F.col("rank").cast("int"))
 
 
+def start_rise_alert(readings: DataFrame, out: str, checkpoint: str, interval_s: float = 10.0, every: str = "1 second") -> StreamingQuery:
+    """Start rise alerts by the clock on the wall: they come in time also when no reading arrives.
+
+    Timers are Spark's processing-time timers, kept in the state store with each sensor's last
+    temperature. After a restart, those that fell due in between fire at once. A reading counts from
+    the moment its micro-batch starts; the query looks for due timers ``every`` so often until stopped.
+    """
+    core.use_rocksdb(readings.sparkSession)
+    s = (readings.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+         .select("id", "seq", "temperature", "arrived_at", F.lit(None).cast("long").alias("arrived_us")))
+    alerts = s.groupBy("id").transformWithStateInPandas(
+        processors.RiseAlert(int(interval_s * 1000), live=True), "id string, armed_us long, fired_us long", "Append", "ProcessingTime")
+    w = alerts.select("id", F.timestamp_micros("armed_us").alias("armed_at"), F.timestamp_micros("fired_us").alias("fired_at")).writeStream
+    return (w.outputMode("append").format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).start())
+
+
 def run_rise_alert(spark: SparkSession, source: str, out: str, checkpoint: str, interval_s: float = 10.0,
                    max_files: int | None = None) -> None:
     """Rise alerts with timers in keyed state; the arrival clock drives the timers."""
@@ -295,7 +313,19 @@ def run_topic_windows(records: DataFrame, out: str, checkpoint: str, size_s: int
     _late_windows(s, out, checkpoint, size_s, delay_s, lateness_s)
 
 
-def _late_windows(readings: DataFrame, out: str, checkpoint: str, size_s: int, delay_s: float, lateness_s: int) -> None:
+def run_marker_windows(spark: SparkSession, source: str, out: str, checkpoint: str, marker: str = "sensor_1", size_s: int = 5,
+                       delay_s: float = 60.0, max_files: int | None = None) -> None:
+    """Windows of all sensors that only the readings of ``marker`` close.
+
+    The watermark is the highest event time that the marker has sent so far minus ``delay_s``, and
+    there is none before its first reading. Rows that come after their window has closed go to the
+    late output. Read the closed windows with :func:`closed_windows_result`.
+    """
+    _late_windows(_readings(spark, source, max_files), out, checkpoint, size_s, delay_s, 0, marker)
+
+
+def _late_windows(readings: DataFrame, out: str, checkpoint: str, size_s: int, delay_s: float, lateness_s: int,
+                  marker: str | None = None) -> None:
     spark = readings.sparkSession
     size_us, delay_us, lateness_us = size_s * WM.MICROS, int(delay_s * WM.MICROS), lateness_s * WM.MICROS
     s = readings.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
@@ -309,7 +339,8 @@ def _late_windows(readings: DataFrame, out: str, checkpoint: str, size_s: int, d
             newest = spark.read.parquet(f"{out}/watermark/epoch={epoch_id - 1}").first()[0]
             state = spark.read.schema(state_schema).parquet(f"{out}/windows/epoch={epoch_id - 1}")
         ev = WM.seconds_to_micros("timestamp")
-        x = WM.arrival_watermark(df, ev, delay_us)
+        moves = None if marker is None else F.col("id") == marker
+        x = WM.arrival_watermark(df, ev, delay_us, advances=moves)
         if newest is not None:
             x = x.withColumn("watermark_us", F.greatest(F.col("watermark_us"), F.lit(newest - delay_us)))
             state = state.filter(last + F.lit(lateness_us) > F.lit(newest - delay_us))
@@ -319,7 +350,7 @@ def _late_windows(readings: DataFrame, out: str, checkpoint: str, size_s: int, d
                 "seq", "id", "timestamp", "temperature",
                 F.timestamp_micros("window_start_us").alias("window_start")).write.mode("overwrite").parquet(
                 f"{out}/late/epoch={epoch_id}")
-            seen = [t for t in (newest, x.agg(F.max(ev)).first()[0]) if t is not None]
+            seen = [t for t in (newest, x.agg(F.max(ev if moves is None else F.when(moves, ev))).first()[0]) if t is not None]
             newest = max(seen, default=None)
             accepted = x.filter(F.col("class") != WM.TOO_LATE)
             passed = F.lit(False) if newest is None else last <= F.lit(newest - delay_us)
@@ -381,6 +412,13 @@ def late_windows_result(spark: SparkSession, out: str, size_s: int = 5) -> DataF
                           "firing", "timestamp", "temperature")
 
 
+def closed_windows_result(spark: SparkSession, out: str, size_s: int = 5) -> DataFrame:
+    """The windows that the watermark has closed, once each."""
+    return core.read_epochs(spark, f"{out}/firings").select(
+        "id", F.timestamp_micros("window_start_us").alias("window_start"),
+        F.timestamp_micros(F.col("window_start_us") + size_s * WM.MICROS).alias("window_end"), "timestamp", "temperature")
+
+
 def window_table_result(spark: SparkSession, out: str, size_s: int = 5) -> DataFrame:
     """One row per sensor and window: its last firing, so with all corrections so far."""
     last = F.max_by(F.struct("timestamp", "temperature"), "firing")
