@@ -121,3 +121,17 @@ def test_passages_with_repeated_and_null_ids(spark):
     d = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x " + text)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.n_removed) for r in substrings.without_repeats(d).collect())
     assert got == [("1", 0), ("1", 0), ("2", 20), ("None", 20)]
+
+
+@pytest.mark.parametrize("keep", [exact_dedup.keep_one_copy, simhash.keep_one_near_copy])
+def test_one_row_of_each_text_stays(spark, keep):
+    """Ids that repeat, with other texts or the same, and null ids; equal texts are the only copies here."""
+    r = random.Random(6)
+    texts = [" ".join(r.choice("abcdefghijklmnopqrstuvwxyz") * 3 for _ in range(40)) for _ in range(12)]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (5, texts[3]),
+            *[(r.choice((None, 7, 8, 9)), r.choice(texts[4:])) for _ in range(60)]]
+    docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in rows], "doc_id long, text string, _key string, component string").repartition(4)
+    got = keep(docs.select("doc_id", "text", "component"))
+    assert got.columns == ["doc_id", "text", "component"]
+    best = {t: min((i is None, i or 0) for i, u in rows if u == t) for t in {t for _, t in rows}}
+    assert sorted((row.text, (row.doc_id is None, row.doc_id or 0)) for row in got.collect()) == sorted(best.items())

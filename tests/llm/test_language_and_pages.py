@@ -28,6 +28,17 @@ def test_phrases_are_longest_matches(text):
         assert n == count
 
 
+def test_tables_stay_small_for_large_alphabets():
+    """Made-up letters: two languages of 20,000 letters each, one of them with thousands of different ones."""
+    r = random.Random(4)
+    many = "".join(chr(0x4e00 + int(r.paretovariate(0.5)) % 6000) for _ in range(20_000))
+    few = "".join(r.choice("abcdefgh ") for _ in range(20_000))
+    m = language.Model((("few", few), ("many", many)))
+    assert sum(a.nbytes for t in m.tables for a in t) < 16 << 20
+    phrases, count = m.phrases([many[500:900], few[500:900], "\U00030123\U00030124"])
+    assert phrases[1, 0] < phrases[0, 0] and phrases[0, 1] < phrases[1, 1] and count[2] == 2
+
+
 def test_held_out_accuracy(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -164,6 +175,31 @@ def test_invalid_values_stay(spark):
     assert replaced(spark, texts) == texts
 
 
+def test_tables_of_numbers_stay(spark):
+    """Made-up tables: years, and numbers of two, three and four digits."""
+    r = random.Random(8)
+    tables = [" ".join(map(str, range(y, y + 14))) for y in range(1900, 2020, 3)]
+    tables += [" ".join(str(r.randrange(10, 10 ** r.choice(sizes))) for _ in range(30)) for sizes in ((2,), (3,), (4,), (2, 3, 4)) for _ in range(60)]
+    new = replaced(spark, tables)
+    pairs = [p for old, text in zip(tables, new) for p in zip(old.split(), text.split(), strict=True)]
+    assert sum(a != b for a, b in pairs) < 0.01 * len(pairs) and new[:40] == tables[:40]
+
+
+def test_names_in_any_script_are_hidden(spark):
+    """Made-up addresses."""
+    names = ["\u0438\u0432\u0430\u043d.\u043f\u0435\u0442\u0440\u043e\u0432", "\u5c71\u7530", "J\u00fcrgen", "\u5c71\u7531", "\u5c71\U00020000"]
+    new = replaced(spark, [f"to {n}@example.com now" for n in names])
+    got = [re.fullmatch(r"to (\S+)@example\.com now", t).group(1) for t in new]
+    assert len(set(got)) == len(got) and all(len(a) == len(b) and a != b for a, b in zip(names, got))
+
+
+def test_very_long_values_do_no_harm(spark):
+    """Made-up values of a million parts."""
+    texts = ["a@b" + ".c" * 1_000_000, "1." * 1_000_000, "1 " * 1_000_000, "a-" * 1_000_000, "+1" + " 2" * 1_000_000]
+    new = replaced(spark, texts)
+    assert new[0].endswith("@b" + ".c" * 1_000_000) and new[1:4] == texts[1:4] and len(new[4]) == len(texts[4])
+
+
 def test_permutations_have_no_collisions(spark):
     d = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("t"), (F.col("id") % 17).alias("a"), F.floor(F.col("id") / 17).alias("b"))
     p = pseudonyms.permuted_pair(F.col("a"), F.col("b"), F.lit(17), F.lit(59), "k", "x")

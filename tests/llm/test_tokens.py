@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import struct
+import sys
 
 import numpy as np
 import pytest
@@ -50,6 +51,38 @@ def test_runs_of_mixed_blanks_as_the_library(tokenizers):
     assert [len(i) // 4 for i in e.encode([v.fragments(t.encode()) for t in texts])] == want
 
 
+def test_long_texts_without_ascii_blanks_as_the_library(tokenizers):
+    """Made-up texts whose words are long, with blanks of other kinds, apostrophes and special tokens."""
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    r = random.Random(9)
+    signs = ["\u65e5\u672c", "\u8a9e", "\u3002", "\u3000", "\u2003", "\xa0", "'", "'s", "'ll", "!!", "\u00e9", "\u0301", "a", "12", "\U0001f44d", "\u0436\u0437", "\x85"]
+    texts = ["".join(r.choice(signs) for _ in range(r.randrange(30, 200))) for _ in range(4000)]
+    texts += [t + "<|endoftext|>" + t for t in texts[:50]]
+    want, _ = library_ids(path, texts)
+    v, e = byte_pairs.vocabulary(path), byte_pairs.encoder(path)
+    assert [np.frombuffer(g, "<u4").tolist() for g in e.encode([v.fragments(t.encode()) for t in texts])] == want
+    assert len(v.cut(("\u65e5\u672c\u8a9e" * 40).encode())) > 1
+
+
+def test_memory_and_results_for_extreme_texts(spark, tokenizers):
+    """Made-up texts: 5,000,000 blanks, a word of 1 MB, and many texts of ever new Chinese signs."""
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    v, e = byte_pairs.vocabulary(path), byte_pairs.encoder(path)
+    for text, n in ((" " * 5_000_000, 5_000_000), ("a" * 1_000_000, 250_000)):
+        ids, = e.encode([v.fragments(text.encode())])
+        assert len(ids) == 4 * n and v.decode(ids) == text
+    r = random.Random(1)
+    table, words = token_counts.merge_table(path), packing.word_encoder(os.path.join(tokenizers, "word_bpe_49k.json"))
+    for _ in range(30):
+        texts = ["".join(chr(0x4e00 + r.randrange(20_000)) + " " * (r.random() < 0.1) for _ in range(3000)) for _ in range(10)]
+        e.encode([v.fragments(t.encode()) for t in texts])
+        words.encode(map(words.words, texts))
+        table.totals(texts)
+    for known, most in ((e, byte_pairs.REMEMBERED), (words, byte_pairs.REMEMBERED), (table.known, token_counts.REMEMBERED)):
+        size = sys.getsizeof(known) + sum(sys.getsizeof(k) + sys.getsizeof(n) for k, n in known.items())
+        assert size <= 1.2 * known.held + (1 << 20) and known.held <= most + (8 << 20) and max(map(len, known)) <= 64
+
+
 def test_words_as_the_library(tokenizers, texts):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     e = packing.word_encoder(path)

@@ -2,9 +2,11 @@
 
 A merge only ever makes a token of the vocabulary, so a pair of neighbouring bytes that occurs in
 no token always lies between two tokens. The encoder cuts texts where a non-blank byte meets a
-blank and that pair occurs in no token. The fragments are encoded on their own, each distinct one
-once, and their ids concatenated. Cuts elsewhere could change how the text splits into words: the
-last blank of a run belongs to the word after it, so runs of blanks stay with what follows.
+blank and that pair occurs in no token, and long fragments also inside, wherever such a pair lies
+between two characters. The fragments are encoded on their own, each distinct one once, and their
+ids concatenated. Two kinds of cuts are left out, as they could change how the text splits into
+words: the last blank of a run belongs to the word after it, so runs of blanks stay with what
+follows, and an apostrophe may belong to the signs before it or to the letters after it.
 """
 
 from __future__ import annotations
@@ -25,11 +27,17 @@ from tokenizers import Tokenizer
 
 from thermocline.llm.texts import map_texts
 
-#: Fragments remembered by a worker; it forgets them all beyond that.
-REMEMBERED = 400_000
+#: Bytes of the longest fragment that is remembered, and of all that a worker remembers; it forgets them all beyond that.
+LONGEST, REMEMBERED = 64, 96 << 20
+#: Bytes that an entry takes beside its fragment and ids.
+ENTRY = 180
+#: Fragments from this size on are left to the tokenizers library, whose time and stack stay small for them.
+HUGE = 4096
 #: How byte-level vocabularies split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANKS = b" \t\n\r\x0b\x0c"
+#: The last bytes of Unicode's other blanks in UTF-8.
+BLANK_ENDS = bytes([0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F])
 
 
 @lru_cache(1)
@@ -47,18 +55,24 @@ class PieceIds(dict):
     Ids are kept as little-endian unsigned 32-bit integers.
     """
 
+    held = 0
+
     def ids(self, piece: bytes) -> list[int]:
         raise NotImplementedError
 
     def __missing__(self, piece: bytes) -> bytes:
         ids = self.ids(piece)
-        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= LONGEST:
+            if self.held > REMEMBERED:
+                self.clear()
+                self.held = 0
+            self[piece] = packed
+            self.held += len(piece) + len(packed) + ENTRY
         return packed
 
     def encode(self, texts: Iterable[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its pieces."""
-        if len(self) > REMEMBERED:
-            self.clear()
         return [b"".join(map(self.__getitem__, pieces)) for pieces in texts]
 
 
@@ -78,7 +92,7 @@ class FragmentIds(PieceIds):
         return Tokenizer.from_file(self.path)
 
     def ids(self, piece: bytes) -> list[int]:
-        if any(s in piece for s in self.special):
+        if len(piece) >= HUGE or any(s in piece for s in self.special):
             return self.library.encode(piece.decode(), add_special_tokens=False).ids
         return self.merge(piece.decode())
 
@@ -103,7 +117,27 @@ class ByteVocabulary:
             self.tokens[i] = t
         joined = {a for a, b in inside if b in BLANKS and a not in BLANKS}
         more = rb"(?:(?<=[" + b"".join(re.escape(bytes([a])) for a in sorted(joined)) + rb"])\s+\S+)*" if joined else b""
-        self.fragments = re.compile(rb"\s*\S+" + more + rb"|\s+").findall
+        self.split = re.compile(rb"\s*\S+" + more + rb"|\s+").findall
+        self.written = [s.encode() for s in special]
+        self.apart = np.ones((256, 256), bool)
+        self.apart[tuple(np.array(sorted(inside)).T)] = False
+        self.apart[list(BLANKS + BLANK_ENDS)] = False
+        self.apart[:, [*range(0x80, 0xC0), ord("'")]] = False
+
+    def fragments(self, text: bytes) -> list[bytes]:
+        """The text in pieces that no token crosses."""
+        pieces = self.split(text)
+        if max(map(len, pieces), default=0) <= LONGEST:
+            return pieces
+        return [q for p in pieces for q in (self.cut(p) if len(p) > LONGEST else (p,))]
+
+    def cut(self, piece: bytes) -> list[bytes]:
+        """A long piece, cut between characters whose neighbouring bytes no token joins."""
+        if any(s in piece for s in self.written):
+            return [piece]
+        b = np.frombuffer(piece, np.uint8)
+        ends = [0, *(np.flatnonzero(self.apart[b[:-1], b[1:]]) + 1).tolist(), len(piece)]
+        return [piece[i:j] for i, j in zip(ends, ends[1:])]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, with U+FFFD for bytes that are not UTF-8."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermocline.llm.storage import materialise
+from thermocline.llm.storage import keep_first, materialise
 
 #: A run of blanks; equal texts may differ in these.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -63,6 +63,14 @@ def document_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return out.distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
+    """One row per input row: ``_id``, ``_key`` (a hash of the text), its digest and the name of its text."""
+    names = document_names(docs, id_col, text_col, block_bytes)
+    t = normalised(text_col)
+    rows = docs.select(F.col(id_col).alias("_row"), F.xxhash64(t).alias("_row_key"), F.sha2(t, 256).alias("text_sha256"))
+    return rows.join(names, F.col("_row").eqNullSafe(F.col("_id")) & (F.col("_row_key") == F.col("_key"))).drop("_row", "_row_key")
+
+
 def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per input row: the id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -72,16 +80,16 @@ def equal_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     both id and text are reported alike; rows that repeat an id with another text stand on their
     own. A null id is never kept before another id. An empty table gives an empty result.
     """
-    names = document_names(docs, id_col, text_col, block_bytes)
-    t = normalised(text_col)
-    rows = docs.select(F.col(id_col).alias("_row"), F.xxhash64(t).alias("_row_key"), F.sha2(t, 256).alias("text_sha256"))
-    rows = rows.join(names, F.col("_row").eqNullSafe(F.col("_id")) & (F.col("_row_key") == F.col("_key")))
-    groups = rows.groupBy("_level", "_name").agg(F.min("_row").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    rows = _grouped(docs, id_col, text_col, block_bytes)
+    groups = rows.groupBy("_level", "_name").agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return rows.join(groups, ["_level", "_name"]).select(
-        F.col("_row").alias(id_col), "keep_id", "group_size", F.col("_row").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        F.col("_id").alias(id_col), "keep_id", "group_size", F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller id has too; all columns stay."""
-    dropped = equal_text_groups(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each group of equal texts, that with the smallest id; all columns stay.
+
+    Rows are told apart by id and text: an id that stands for several texts loses none of them, and of
+    rows that repeat both one stays. Null ids come last.
+    """
+    return keep_first(docs, _grouped(docs, id_col, text_col, BLOCK_BYTES), ["_level", "_name"], F.col(id_col), F.xxhash64(normalised(text_col)))

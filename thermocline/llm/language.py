@@ -3,14 +3,16 @@
 For every language a suffix automaton of labelled sample text recognises all its substrings. A text
 is read phrase by phrase, each phrase the longest match the automaton allows from there. The fewer
 phrases per letter, the closer the text is to the sample, and the language that needs the fewest
-wins. The automaton and the restart after each phrase are one transition table, so numpy reads many
+wins. The automaton and the restart after each phrase are one set of transitions, so numpy reads many
 pieces of text in step.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ _AT_ONCE = 500
 @lru_cache(1)
 def letter_table() -> np.ndarray:
     """For each code point its lower-case letter, or a space for anything else."""
-    points = [chr(i) for i in range(0x30000)]
+    points = [chr(i) for i in range(0x110000)]
     return np.array([ord(c.lower()[0]) if c.isalpha() else 0x20 for c in points], np.uint32)
 
 
@@ -42,8 +44,21 @@ def letters(text: str) -> np.ndarray:
     return x[(x != 0x20) | np.r_[True, x[:-1] != 0x20]]
 
 
-def automaton(sample: np.ndarray, alphabet: int) -> np.ndarray:
-    """The transition table of a sample's substrings, restarting after each longest match.
+class Transitions(NamedTuple):
+    """The transitions of an automaton, in space that grows with their number and not with the alphabet.
+
+    The transition of ``state`` with ``letter`` lies at ``base[state] + letter`` if ``owner`` has the
+    state there. Otherwise the phrase ends and the letter begins the next one, as ``root`` tells.
+    """
+
+    base: np.ndarray
+    owner: np.ndarray
+    move: np.ndarray
+    root: np.ndarray
+
+
+def automaton(sample: np.ndarray, alphabet: int) -> Transitions:
+    """The transitions of a sample's substrings, restarting after each longest match.
 
     ``sample`` holds codes from 1 to ``alphabet - 1``; code 0 stands for letters of no sample. Entry
     ``2 * state + 1`` means that a phrase begins with this letter, ``2 * state`` that one goes on. A
@@ -74,12 +89,21 @@ def automaton(sample: np.ndarray, alphabet: int) -> np.ndarray:
                     follow[p][c] = copy
                     p = link[p]
         last = new
-    root = np.zeros(alphabet, np.int32)
-    root[list(follow[0])] = list(follow[0].values())
-    table = np.tile(2 * root + 1, (len(follow), 1)).astype(np.int32)
-    for state, edges in enumerate(follow[1:], 1):
-        table[state, list(edges)] = 2 * np.fromiter(edges.values(), np.int32, len(edges))
-    return table
+    root = np.ones(alphabet, np.int32)
+    root[list(follow[0])] = 2 * np.fromiter(follow[0].values(), np.int32, len(follow[0])) + 1
+    # States with many transitions are placed first, at random places that leave three quarters free.
+    room, places = 4 * sum(map(len, follow)) + 1, random.Random(0)
+    base = np.zeros(len(follow), np.int32)
+    owner, move = np.full(room + alphabet, -1, np.int32), np.zeros(room + alphabet, np.int32)
+    taken = bytearray(room + alphabet)
+    for state in sorted(range(1, len(follow)), key=lambda s: -len(follow[s])):
+        at = places.randrange(room)
+        while any(taken[at + c] for c in follow[state]):
+            at = places.randrange(room)
+        base[state] = at
+        for c, to in follow[state].items():
+            taken[at + c], owner[at + c], move[at + c] = 1, state, 2 * to
+    return Transitions(base, owner, move, root)
 
 
 class Model:
@@ -112,11 +136,11 @@ class Model:
         order = np.argsort(-(grid >= 0).sum(1), kind="stable")  # longest pieces first, so that the rest drop out together
         columns, owner = np.ascontiguousarray(grid[order].T), owner[order]
         active = (columns >= 0).sum(1)
-        for i, table in enumerate(self.tables):
-            flat, width = table.reshape(-1), table.shape[1]
+        for i, t in enumerate(self.tables):
             state, begun = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int64)
             for letter, n in zip(columns, active.tolist()):
-                step = flat[state[:n] * width + letter[:n]]
+                at = t.base[state[:n]] + letter[:n]
+                step = np.where(t.owner[at] == state[:n], t.move[at], t.root[letter[:n]])
                 begun[:n] += step & 1
                 state[:n] = step >> 1
             out[i] = np.bincount(owner, begun, len(texts))

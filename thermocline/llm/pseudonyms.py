@@ -24,22 +24,24 @@ ACCOUNT_LENGTHS = {
 CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Forms of values, each bounded so that it never starts or ends inside a longer number or word.
 FORMS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "account": r"(?<![\p{L}\p{N}])(?:" + "|".join(rf"(?:{c})\d\d(?: ?[A-Z\d]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items()) + r")(?![\p{L}\p{N}])",
     "date": (r"(?<![\p{L}\p{N}./-])(?:\d{4}(?:-\d{2}-|/\d{2}/)\d{2}|\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4})"
              r"(?:(?=[Tt]\d{2}(?!\d{3}))|(?![\p{L}\p{N}-]|[./]\d))"),
     "address": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
-    "pairs": r"(?<![\p{L}\p{N}])0[1-9](?:[ .-]\d{2}){4}(?![\p{L}\p{N}])",
+    "phone": (r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[ .-])\d{4}|\+\d{1,3}[ .-]?\d{3} \d{3}[ .-]\d{4}"
+              r"|(?<!\d )\d{3} \d{3}[ .-]\d{4}(?! \d))(?![\p{L}\p{N}])"),
+    "pairs": r"(?<![\p{L}\p{N}])(?<!\d[ .-])0[1-9](?:[ .-]\d{2}){4}(?![\p{L}\p{N}])(?![ .-]\d\d(?!\d))",
 }
 #: A plus, then 8 to 15 digits, up to where a value of another form or a long number starts.
 FORMS["international"] = (r"(?<![\p{L}\p{N}])\+[1-9](?:(?:[ ./-](?!" + "|".join(FORMS[f] for f in ("date", "address", "phone", "pairs"))
                           + r"|\d{4}[ -]?\d{4}[ -]?\d{4}))?\(?\d\)?){7,14}(?![\p{L}\p{N}])")
-#: Groups of digits, 13 digits or more in all, up to where a value of another form starts; card numbers lie in these.
-FORMS["card"] = (r"(?<![\p{L}\p{N}])(?=\d(?:[ -]?\d){12})\d++(?![\p{L}\p{N}])(?:[ -](?!" + "|".join(FORMS.values())
-                 + r")\d++(?![\p{L}\p{N}]))*+")
-#: Card numbers as they are mostly written: in one piece, in fours, or as four, six and the rest.
-USUAL_CARD = r"^[ -]?(?:\d{13,19}|(?:\d{4}[ -]){3}\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})$"
+#: The first four digits of payment cards by the issuers' number ranges.
+ISSUERS = r"(?:[456]\d{3}|2[2-7]\d\d|3(?:0[0-5]|5[2-8]|[46-9]\d)\d)"
+#: Card numbers in one piece, in fours (perhaps with a short group after them), or as four, six and the rest. Rows
+#: of numbers with four digits that go on before or after are left alone.
+FORMS["card"] = (r"(?<![\p{L}\p{N}])" + ISSUERS + r"(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5}|(?<!\d{4}[ -]\d{4})(?:[ -]\d{4}){3}(?![ -]\d{4}(?!\d))(?:[ -]\d{1,3})?)"
+                 r"(?![\p{L}\p{N}])")
 ANY_FORM = "|".join(FORMS.values())
 #: 1900-01-01 to 2099-12-31 has 73,049 = 17 * 4,297 days.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
@@ -96,9 +98,9 @@ def with_digits(value: Column, digits: Column) -> Column:
 
 
 def permuted_name(name: Column, key: str, form: str) -> Column:
-    """Another string with letters a-z, A-Z and digits in the same places; other characters stay.
+    """Another string with letters a-z, A-Z and digits in the same places; other signs stay.
 
-    The halves of the string take turns: a keyed digest of one shifts each character of the other.
+    Other letters become characters of the same 32 in the code table, so names in any script are hidden. The halves of the string take turns: a keyed digest of one shifts each character of the other.
     """
     half = F.floor(F.length(name) / 2).cast("int")
 
@@ -106,7 +108,10 @@ def permuted_name(name: Column, key: str, form: str) -> Column:
         def move(c: Column, i: Column) -> Column:
             n = F.conv(F.substring(by, 4 * (i % 15) + 1, F.lit(4)), 16, 10).cast("int") + i
             turn = lambda first, size: F.char((F.ascii(c) - first + n) % size + first)
-            return F.when(c.rlike("^[a-z]$"), turn(97, 26)).when(c.rlike("^[A-Z]$"), turn(65, 26)).when(c.rlike("^[0-9]$"), turn(48, 10)).otherwise(c)
+            point = F.ascii(c) - F.ascii(c) % 32 + (F.ascii(c) + n) % 32
+            other = F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
+            return F.when(c.rlike("^[a-z]$"), turn(97, 26)).when(c.rlike("^[A-Z]$"), turn(65, 26)).when(c.rlike("^[0-9]$"), turn(48, 10)).when(
+                c.rlike(r"^[\p{L}\p{M}\p{N}]$"), other).otherwise(c)
 
         return F.array_join(F.transform(F.split(text, ""), move), "")
 
@@ -127,40 +132,15 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return once(card, lambda c: with_digits(value, c))
 
 
-def with_cards_replaced(run: Column, key: str) -> Column:
-    """Groups of digits with pseudonyms for the card numbers among them.
+def with_card_replaced(value: Column, key: str) -> Column:
+    """A value in card form with its pseudonym; the value itself if its check digit is wrong.
 
-    A card number may have other numbers beside it, such as its security code. From left to right, the
-    longest valid row of groups is taken, unless one in a usual writing starts inside it.
+    A short group after four fours may belong to the number or be something else, such as the security code.
     """
-    def chosen(groups: Column) -> Column:
-        def longest(i: Column) -> Column:
-            rows = F.transform(F.sequence(F.lit(19), F.lit(1), F.lit(-1)), lambda n: F.struct(n.alias("n"), F.array_join(F.slice(groups, i + 1, n), "").alias("t")))
-            valid = F.filter(rows, lambda x: (i + x["n"] <= F.size(groups)) & F.length(digits_of(x["t"])).between(13, 19) & (luhn_sum(digits_of(x["t"])) % 10 == 0))
-            return once(valid, lambda v: F.struct(
-                i.alias("i"), F.coalesce(F.get(v, F.lit(0))["n"], F.lit(0)).alias("any"),
-                F.coalesce(F.get(F.filter(v, lambda x: x["t"].rlike(USUAL_CARD)), F.lit(0))["n"], F.lit(0)).alias("usual")))
-
-        def take(s: Column, x: Column, found: Column) -> Column:
-            blocked = F.exists(F.slice(found, x["i"] + 2, F.greatest(x["any"] - 1, F.lit(0))), lambda y: y["usual"] > 0)
-            n = F.when(x["i"] < s["end"], 0).when(x["usual"] > 0, x["usual"]).when(blocked, 0).otherwise(x["any"])
-            return once(n, lambda n: F.when(n > 0, F.struct(
-                (x["i"] + n).alias("end"), F.array_append(s["cards"], F.struct(x["i"].alias("i"), n.alias("n"))).alias("cards"))).otherwise(s))
-
-        found = F.transform(F.sequence(F.lit(0), F.size(groups) - 1), longest)
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<i:int,n:int>>").alias("cards"))
-        return once(found, lambda f: F.aggregate(f, start, lambda s, x: take(s, x, f))["cards"])
-
-    def replaced(groups: Column, cards: Column) -> Column:
-        # Before each card stand the groups since the last one; an empty card ends the row.
-        ends = F.array_append(cards, F.struct(F.size(groups).alias("i"), F.lit(0).alias("n")))
-        text = lambda start, n: F.array_join(F.slice(groups, start + 1, n), "")
-        since = lambda k: F.when(k == 0, 0).otherwise(F.get(cards, k - 1)["i"] + F.get(cards, k - 1)["n"])
-        return F.array_join(F.transform(ends, lambda c, k: F.concat(
-            text(since(k), c["i"] - since(k)), F.when(c["n"] > 0, once(text(c["i"], c["n"]), lambda t: card_pseudonym(t, key))).otherwise(""))), "")
-
-    groups = F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0))
-    return once(groups, lambda g: once(chosen(g), lambda c: replaced(g, c)))
+    right = lambda card: luhn_sum(digits_of(card)) % 10 == 0
+    head = F.regexp_extract(value, r"^(?:\d{4}[ -]){3}\d{4}(?=[ -])", 0)
+    return once(head, lambda h: F.when((h != "") & right(h), F.concat(card_pseudonym(h, key), F.substring(value, F.length(h) + 1, F.length(value))))
+                .when(right(value), card_pseudonym(value, key)).otherwise(value))
 
 
 def rest_by_97(account: Column) -> Column:
@@ -232,7 +212,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(whole("phone"), once(phone, lambda p: with_digits(value, p)))
             .when(whole("pairs"), once(F.concat(F.lit("0"), permuted_digits(F.substring(digits, 2, 9), key, "phone")), lambda p: with_digits(value, p)))
             .when(F.startswith(value, F.lit("+")), once(abroad, lambda p: with_digits(value, p)))
-            .otherwise(with_cards_replaced(value, key)))
+            .otherwise(with_card_replaced(value, key)))
 
 
 def pseudonymised(text: Column, key: str) -> Column:
@@ -251,7 +231,7 @@ def replace_personal_values(docs: DataFrame, key: str, text_col: str = "text") -
     yyyy/mm/dd or with the year last after points, slashes or hyphens, also with a time after them;
     IPv4 addresses; phone numbers of ten digits in North American writing or in pairs (06 12 34 56 78),
     and all that start with a plus and the country's code; bank account numbers (IBAN) with a right
-    check number; and payment card numbers with a right check digit, also with other numbers beside
-    them. Values that fail their check stay as they are.
+    check number; and payment card numbers of known issuers with a right check digit, also with other
+    numbers beside them. Values that fail their check stay as they are, as do rows of other numbers.
     """
     return docs.withColumn(text_col, pseudonymised(F.col(text_col), key))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(1)
 def pseudonym_key() -> str:
-    """The secret of the pseudonyms, from PSEUDONYM_KEY; without one, a public key for trials."""
-    return os.environ.get("PSEUDONYM_KEY", "trial key, not secret")
+    """The secret of the pseudonyms, from PSEUDONYM_KEY; without one, a new random secret that ends with the process."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermocline.llm.components import components
-from thermocline.llm.storage import materialise
+from thermocline.llm.storage import keep_first, materialise
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -118,6 +118,20 @@ def links(fps: DataFrame) -> DataFrame:
     return a.join(b, "key").filter((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """One row per input row: ``_id``, ``_key`` (a hash of the text), ``fp``, ``component`` (a fingerprint
+    that stands for its group) and ``component_id`` (the group's smallest id)."""
+    text = F.col(text_col)
+    marks = fingerprints(docs.select(F.struct(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_key")).alias("_row"), text.alias("_text")), "_row", "_text", words)
+    marks = materialise(marks.select("_row.*", "fp"), "simhash")
+    first = marks.groupBy("fp").agg(F.min("_id").alias("first_id"))
+    joined = components(links(first.select("fp")))
+    member = first.join(joined, first["fp"] == joined["node"], "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    lowest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marks.join(member.join(lowest, "component").drop("first_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per input row: the id, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -126,19 +140,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blank texts have fingerprint zero and are linked like any other; repeated ids are reported row
     by row; a null id gets the component of its fingerprint. An empty table gives an empty result.
     """
-    marks = fingerprints(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), "_id", "_text", words)
-    marks = materialise(marks, "simhash")
-    first = marks.groupBy("fp").agg(F.min("_id").alias("first_id"))
-    joined = components(links(first.select("fp")))
-    member = first.join(joined, first["fp"] == joined["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    lowest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marks.join(member.join(lowest, "component").select("fp", "component_id"), "fp").select(
+    return _grouped(docs, id_col, text_col, words).select(
         F.col("_id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_near_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of near copies; all columns stay."""
-    groups = near_duplicates(docs, id_col, text_col)
-    dropped = groups.filter(F.col(id_col) > F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each group of near copies, that with the smallest id; all columns stay.
+
+    Rows are told apart by id and text: a repeated id loses no text of another group, and of rows that
+    repeat both one stays. Null ids come last.
+    """
+    return keep_first(docs, _grouped(docs, id_col, text_col, SHINGLE_WORDS), ["component"], F.col(id_col), F.xxhash64(text_col))

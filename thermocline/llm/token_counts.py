@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from functools import lru_cache
 from itertools import chain
 
@@ -27,7 +28,10 @@ _words = regex.compile(WORDS).findall
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Runs of blanks with the non-blanks after them: no word crosses from one to the next.
 _chunks = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
-REMEMBERED = 700_000
+#: Characters of the longest chunk that is remembered, and bytes of all that a worker remembers; it forgets them all beyond that.
+LONGEST, REMEMBERED = 64, 128 << 20
+#: Bytes that an entry takes beside its chunk.
+ENTRY = 130
 NO_MERGE = np.int64(1) << 60
 
 
@@ -37,6 +41,7 @@ class Known(dict):
     def __init__(self) -> None:
         super().__init__()
         self.missed: list[str] = []
+        self.held = 0
 
     def __missing__(self, chunk: str) -> int:
         self.missed.append(chunk)
@@ -92,17 +97,20 @@ class MergeTable:
             symbols, owner = symbols[active], owner[active]
         return counts
 
-    def learn(self, chunks: list[str]) -> None:
-        """Count the tokens of new chunks: split into words, merge, add up."""
+    def learn(self, chunks: list[str]) -> dict[str, int]:
+        """Count the tokens of new chunks: split into words, merge, add up. Short ones are remembered."""
         words = [_words(c) for c in chunks]
         distinct = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
-        if distinct:
-            counts = self.count([w.encode() for w in distinct]).tolist()
-            self.known.update((c, sum(counts[distinct[w]] for w in ws)) for c, ws in zip(chunks, words))
+        counts = self.count([w.encode() for w in distinct]).tolist() if distinct else []
+        new = {c: sum(counts[distinct[w]] for w in ws) for c, ws in zip(chunks, words)}
+        short = {c: n for c, n in new.items() if len(c) <= LONGEST}
+        self.known.update(short)
+        self.known.held += sum(map(sys.getsizeof, short)) + ENTRY * len(short)
+        return new
 
     def totals(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text; a special token written in a text counts as one."""
-        if len(self.known) > REMEMBERED:
+        if self.known.held > REMEMBERED:
             self.known = Known()
         totals, new = [], []
         for t in texts:
@@ -114,8 +122,8 @@ class MergeTable:
             totals.append(extra + known)
             new.append(self.known.missed)
             self.known.missed = []
-        self.learn(list(set(chain.from_iterable(new))))
-        return [n + sum(map(self.known.__getitem__, m)) for n, m in zip(totals, new)]
+        counts = self.learn(list(set(chain.from_iterable(new))))
+        return [n + sum(map(counts.__getitem__, m)) for n, m in zip(totals, new)]
 
 
 @lru_cache(2)
