@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same
 from test_streaming import Landing, same_rows
 from thermocline.functions import udf as U
 from thermocline.functions.text import format_reading
@@ -134,6 +135,13 @@ def test_count_windows(spark, sf001, tmp_path, size, slide):
     assert core.read_epochs(spark, f"{land.out}/quarantine").count() == rejected.count()
 
 
+def test_hourly_rollup(spark, sf001, tmp_path):
+    lines = reading_lines(spark, sf001)
+    land = Landing(spark, lines.unionByName(lines.limit(200).withColumn("line_no", F.col("line_no") + 10**9)), str(tmp_path), order=("arrived_at", "line_no"))
+    land.run_in_two_parts(lambda s, o, c: keyed.run_hourly_rollup(stream(spark, s, LINE_SCHEMA), o, c))
+    assert_same(keyed.hourly_rollup(spark, land.out), keyed.HOURLY_ROLLUP_SQL, sf001)
+
+
 def test_running_words(spark, sf001, tmp_path):
     land = Landing(spark, word_lines(spark, sf001), str(tmp_path), order=("line_no",))
     land.run_in_two_parts(lambda s, o, c: keyed.run_running_words(stream(spark, s, WORD_LINE_SCHEMA), o, c))

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions import udf as U
-from thermocline.functions.text import csv_field, double_text, event_time_ok
+from thermocline.functions.text import csv_field, double_text, event_time_ok, parse_reading_fields
 from thermocline.operators import watermarks as WM
 from thermocline.operators.alerts import Step
 from thermocline.operators.rolling import running_occurrences
+from thermocline.plans.ingest import LANDING_CSV_INGEST_SQL
 from thermocline.plans.words import tokens
 from thermocline.sources.landing import parse_landing
 from thermocline.sources.topic import parse_topic_readings
@@ -71,6 +72,14 @@ def sensors_per_degree(spark: SparkSession, checkpoint: str) -> DataFrame:
     return carried.handed_on(spark, checkpoint, "counts", DEGREE_COUNTS)
 
 
+SENSORS_PER_DEGREE_SQL = """
+SELECT degree, count(*) AS sensors FROM (
+  SELECT CAST(floor(arg_max(temperature, {'a': arrived_at, 's': seq})) AS BIGINT) AS degree
+  FROM readings WHERE id IS NOT NULL AND isfinite(temperature) GROUP BY id)
+GROUP BY degree
+"""
+
+
 # --------------------------------------------------------------------------- row frames over event time
 
 WAITING = "id string, timestamp long, temperature double, event_ts timestamp, partition int, offset long, done boolean"
@@ -168,6 +177,55 @@ def count_windows(spark: SparkSession, out: str) -> DataFrame:
     return core.read_epochs(spark, f"{out}/windows").drop("epoch")
 
 
+RECENT_MINIMUM_SQL = LANDING_CSV_INGEST_SQL.replace("SELECT * FROM v", """
+SELECT id, row_no, first_time AS "timestamp", low AS temperature FROM (
+  SELECT id, row_number() OVER (PARTITION BY id ORDER BY arrived_at, line_no) AS row_no,
+         first_value("timestamp") OVER w AS first_time, min(temperature) OVER w AS low
+  FROM v WINDOW w AS (PARTITION BY id ORDER BY arrived_at, line_no ROWS 9 PRECEDING))
+WHERE row_no % 2 = 0
+""")
+
+
+# --------------------------------------------------------------------------- hourly statistics
+
+def run_hourly_rollup(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Each sensor's hourly statistics of landed lines, each reading counted once however often it was sent.
+
+    Spark's streaming deduplication remembers the readings in its state store. Every batch puts out
+    the statistics of its new readings by sensor and hour; :func:`hourly_rollup` merges them, so late
+    files correct earlier hours. Invalid lines and implausible times go to ``out/quarantine``.
+    """
+    core.use_rocksdb(lines.sparkSession)
+    parsed = lines.withColumn("_r", parse_reading_fields("line"))
+    good = F.coalesce(event_time_ok("_r.timestamp"), F.lit(False))
+    core.run_available(parsed.filter(~good).drop("_r").writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{checkpoint}/quarantine")
+    new = parsed.filter(good).select("_r.id", "_r.timestamp", (F.col("_r.temperature") + 0.0).alias("temperature")).dropDuplicates()
+    write = core.epoch_writer(f"{out}/hours")
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        t = F.col("temperature")
+        write(df.groupBy("id", F.floor(F.col("timestamp") / 3600).alias("_hour")).agg(
+            F.count(t).alias("n"), F.min(t).alias("low"), F.max(t).alias("high"), F.sum(t).alias("total")), epoch)
+
+    core.run_available(new.writeStream.foreachBatch(batch), f"{checkpoint}/hours")
+
+
+def hourly_rollup(spark: SparkSession, out: str) -> DataFrame:
+    """One row per sensor and hour with all readings so far."""
+    return core.read_epochs(spark, f"{out}/hours").groupBy("id", "_hour").agg(
+        F.sum("n").alias("readings"), F.min("low").alias("min_temperature"), F.max("high").alias("max_temperature"), F.sum("total").alias("_total")).select(
+        "id", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"), "readings", "min_temperature", "max_temperature",
+        (F.col("_total") / F.col("readings")).alias("avg_temperature"))
+
+
+HOURLY_ROLLUP_SQL = LANDING_CSV_INGEST_SQL.replace("SELECT * FROM v", """
+SELECT id, make_timestamp("timestamp" // 3600 * 3600000000) AS hour, count(*) AS readings, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(temperature) AS avg_temperature
+FROM (SELECT DISTINCT id, "timestamp", temperature FROM v WHERE "timestamp" >= 946684800 AND "timestamp" < 4102444800)
+GROUP BY id, hour
+""")
+
+
 # --------------------------------------------------------------------------- running word counts
 
 def run_running_words(lines: DataFrame, out: str, checkpoint: str, order: str = "line_no") -> None:
