@@ -7,8 +7,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.functions import udtf
 
 from thermocline.functions import text as X
+from thermocline.functions import udf as U
 from thermocline.functions.udf import java_hash_series, java_split_py
 
 
@@ -144,3 +146,26 @@ def test_scalar_user_function_from_columns_and_sql(spark):
     want = [r[0] for r in df.select(scaled_hash("id", 1.23)).collect()]
     assert [r[0] for r in df.select(hashed("id")).collect()] == want
     assert [r[0] for r in spark.sql("SELECT scaled_hash_of(id) FROM ids").collect()] == want
+
+
+@udtf(returnType="n int, last boolean")
+class CountAndTell:
+    """Returns nothing for some values and a last row when it ends."""
+
+    def __init__(self):
+        self.seen = 0
+
+    def eval(self, values: list, skip: int):
+        self.seen += len(values)
+        return None if len(values) == skip else iter([(len(values), False)])
+
+    def terminate(self):
+        yield self.seen, True
+
+
+def test_table_functions_keep_their_whole_contract(spark):
+    """Made-up rows for a function without rows for a value, with a last row, and over a column of arrays."""
+    df = spark.createDataFrame([(1, [1, 2]), (2, [3]), (3, [1, 2]), (4, None)], "seq long, v array<int>")
+    got = sorted(tuple(r) for r in U.with_table_function(df, "v", CountAndTell, 1).select("seq", "n", "last").collect())
+    assert [r for r in got if not r[2]] == [(1, 2, False), (3, 2, False)]
+    assert any(r[2] for r in got) and 4 not in {r[0] for r in got}  # the last row comes once for each task

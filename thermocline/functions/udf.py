@@ -19,12 +19,9 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.udtf import UserDefinedTableFunction
 
 from thermocline.schema import LOWEST_DOUBLE
@@ -94,27 +91,13 @@ class SplitTableFunction:
 def with_table_function(df: DataFrame, column: str, function: UserDefinedTableFunction, *args: Any) -> DataFrame:
     """Each row joined with the rows that a table function returns for its ``column`` and ``args``.
 
-    The function runs on Arrow batches where the rows are, once per distinct value of a
-    batch, so nothing is shuffled and a frequent value costs no more than a rare one.
-    It must be deterministic. Rows for which it returns nothing are left out.
+    Spark's lateral call runs the function once per distinct value, so a frequent value costs no more
+    than a rare one; the function must be deterministic. Rows for which it returns nothing, and rows
+    without a value, are left out.
     """
-    output = T.StructType.fromDDL(function.returnType) if isinstance(function.returnType, str) else function.returnType
-    types, handler = to_arrow_schema(output), function.func
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known: dict[Any, list[tuple]] = {}
-            source, rows = [], []
-            for i, value in enumerate(batch.column(column).to_pylist()):
-                if value not in known:
-                    known[value] = list(handler().eval(value, *args))
-                source += [i] * len(known[value])
-                rows += known[value]
-            repeated = batch.take(pa.array(source, pa.int64()))
-            new = [pa.array([r[j] for r in rows], field.type) for j, field in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([*repeated.columns, *new], names=[*batch.schema.names, *types.names])
-
-    return df.mapInArrow(run, T.StructType([*df.schema.fields, *output.fields]))
+    values = df.select(F.col(column).alias("_value")).filter("_value IS NOT NULL").distinct()
+    called = values.lateralJoin(function(F.col("_value").outer(), *map(F.lit, args)))
+    return df.join(called, df[column] == called["_value"]).drop("_value")
 
 
 # --------------------------------------------------------------------------- aggregates
