@@ -80,7 +80,23 @@ def test_page_verdicts(spark, url, want):
     ("https://ads-track.example.org/", True), ("https://ads.tracker.example.org/", True), ("https://spam-farm.example.org/", True),
     ("https://farm.example.org/", False), ("https://track.example.org/downloads", False)])
 def test_advertising_and_spam_addresses(address, want):
-    assert url_filter.unwanted(address) == want
+    assert url_filter.unwanted(address, url_filter.vocabulary()) == want
+
+
+def test_vocabulary_from_a_table(spark):
+    """Made-up addresses against a list of terms; every verdict equals a plain search for whole terms."""
+    r = random.Random(8)
+    terms = [("".join(r.choice("abc") for _ in range(r.randrange(1, 4))), r.choice(["strict", "soft", "soft", None])) for _ in range(12)]
+    table = spark.createDataFrame([*terms, (None, "strict"), ("", "strict")], "term string, kind string")
+    urls = ["".join(r.choice("abcABC.-/") for _ in range(r.randrange(30))) for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {x.page_id: x.verdict for x in url_filter.judge(pages, {}, url_filter.vocabulary_of(table), soft_hits=3).collect()}
+    strict = {t for t, kind in terms if kind == "strict"}
+    for i, url in enumerate(urls):
+        words = url.lower().replace("-", ".").replace("/", ".").split(".")
+        assert (got[i] == "block") == (bool(strict & set(words)) or len({t for t, _ in terms} & set(words)) >= 3), url
+    with pytest.raises(ValueError):
+        url_filter.vocabulary_of(table, most=3)
 
 
 def slow_search(rows, k):
@@ -93,13 +109,14 @@ def slow_search(rows, k):
     return out
 
 
-@pytest.mark.parametrize("count, kind", [(1500, "random"), (900, "ties"), (5, "random"), (700, "zero")])
+@pytest.mark.parametrize("count, kind", [(1500, "random"), (900, "ties"), (5, "random"), (700, "zero"), (1500, "lengths")])
 def test_search_is_exact(spark, monkeypatch, count, kind):
     monkeypatch.setattr(topk, "CANDIDATES", 400)
     monkeypatch.setattr(topk, "QUERIES", 5)
     r = random.Random(count)
-    value = {"random": lambda: r.uniform(-1, 1), "ties": lambda: r.choice([-0.5, 0.0, 0.5]), "zero": lambda: 0.0}[kind]
-    rows = [(i, [value() for _ in range(8)]) for i in range(count)]
+    value = {"random": lambda: r.uniform(-1, 1), "ties": lambda: r.choice([-0.5, 0.0, 0.5]), "zero": lambda: 0.0,
+             "lengths": lambda: r.uniform(-1, 1)}[kind]
+    rows = [(i, [value() * (2.0 ** -(i % 9) if kind == "lengths" else 1) for _ in range(8)]) for i in range(count)]
     rows += [(count + 1, None), (count + 2, [None] * 8), (count + 3, [float("nan")] * 8), (100_000, [float("inf")] * 8), (None, [0.5] * 8)]
     v = spark.createDataFrame([(*x, "x") for x in rows], "vec_id long, embedding array<float>, score string")
     got = {}
@@ -110,6 +127,21 @@ def test_search_is_exact(spark, monkeypatch, count, kind):
     assert topk.search(v.filter("vec_id < 0"), v.filter("vec_id < 0")).count() == 0
 
 
+def test_blocks_of_short_vectors_are_skipped(spark):
+    groups = topk.blocks_by_length({80: 30, 79: 5, 40: 95, 8: 3, -1: 2}, 40)
+    assert groups == [(80, 40, 4), (8, -1, 1)]
+    asked = spark.createDataFrame([([2, 0], -5.0), ([2, 0], 4.5), ([2, 0], 2000.0), ([2, 0], 2100.0)], "v array<long>, floor double")
+    assert [r[0] for r in asked.select(topk.blocks_in_reach(groups, "v", "floor")).collect()] == [5, 4, 4, 0]
+
+
+def test_segments_hold_each_posting_once():
+    vectors = np.array([[0, 900, -3], [5, 0, 0], [0, 0, 0]], float)
+    index = topk.ImpactIndex(np.array([3, 1, 2]), vectors)
+    listed = [(d, int(m), v) for lists, _ in index.segments for d, members, values in lists for m, v in zip(members, values)]
+    assert listed == [(1, 2, 900.0), (0, 0, 5.0), (2, 2, -3.0)]
+    assert index.segments[0][1].tolist() == [5.0, 0.0, 3.0] and index.segments[-1][1].tolist() == [0.0, 0.0, 0.0]
+
+
 def replaced(spark, texts, key="k"):
     d = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     return [r.text for r in pseudonyms.replace_personal_values(d, key).orderBy("doc_id").collect()]

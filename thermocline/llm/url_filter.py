@@ -8,7 +8,7 @@ strict term blocks an address, soft terms only when several different ones occur
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterable
 
 import ahocorasick
 import pandas as pd
@@ -25,22 +25,40 @@ SOFT = ("ads", "bet", "bets", "betting", "bonus", "cam", "cheap", "dating", "dea
 SOFT_HITS = 2
 
 
-@lru_cache(4)
-def automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+#: Terms that a vocabulary may have; about 100 bytes each in every worker.
+MOST_TERMS = 1_000_000
+
+
+def vocabulary(strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT) -> ahocorasick.Automaton:
+    """The automaton that finds all terms; one that is in both lists is strict. Terms are in lower case."""
     a = ahocorasick.Automaton()
-    for term in (*soft, *strict):
-        a.add_word(term, (term, term in strict))
+    for terms, is_strict in ((soft, False), (strict, True)):
+        for term in filter(None, terms):
+            a.add_word(term, (term, is_strict))
     if len(a):
         a.make_automaton()
     return a
 
 
-def unwanted(address: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, soft_hits: int = SOFT_HITS) -> bool:
+def vocabulary_of(terms: DataFrame, most: int = MOST_TERMS) -> ahocorasick.Automaton:
+    """The vocabulary in a table with the columns ``term`` and ``kind``: ``strict``, anything else is soft.
+
+    Terms are put in lower case; null and empty ones are left out. More than ``most`` different terms
+    are an error, since every worker holds the vocabulary.
+    """
+    rows = (terms.select(F.lower("term").alias("term"), F.coalesce(F.col("kind") == "strict", F.lit(False)).alias("strict"))
+            .filter("term != ''").groupBy("term").agg(F.max("strict").alias("strict")).limit(most + 1).collect())
+    if len(rows) > most:
+        raise ValueError(f"more than {most} terms")
+    return vocabulary([r.term for r in rows if r.strict], [r.term for r in rows if not r.strict])
+
+
+def unwanted(address: str, terms: ahocorasick.Automaton, soft_hits: int = SOFT_HITS) -> bool:
     """Whether an address has one strict term or ``soft_hits`` different soft ones."""
-    a, text, found = automaton(strict, soft), address.lower(), set()
-    if not len(a):
+    text, found = address.lower(), set()
+    if not len(terms):
         return False
-    for end, (term, is_strict) in a.iter(text):
+    for end, (term, is_strict) in terms.iter(text):
         start = end - len(term) + 1
         if text[start - 1:start].isalnum() or text[end + 1:end + 2].isalnum():
             continue
@@ -63,25 +81,29 @@ def fitting_rule(host: str, path: str, rules: dict[str, dict[str, str]]) -> str
     return best
 
 
-def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], terms: ahocorasick.Automaton | None = None, soft_hits: int = SOFT_HITS,
+          id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: the id, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     ``rules`` maps host and path start, such as ``example.com/en/``, to a verdict. The host follows
     the first ``://`` up to a slash, question mark, hash or the end, with A-Z in lower case; the path
     runs on to a question mark, hash or the end. Null addresses and those without ``://`` have an
     empty host and path, no rule, and are judged by their words. Repeated rows are judged alike.
+    ``terms`` is the vocabulary, by default :data:`STRICT` and :data:`SOFT`; each worker gets it once.
     """
     nested: dict[str, dict[str, str]] = {}
     for rule, verdict in rules.items():
         host, slash, path = rule.partition("/")
         nested.setdefault(host, {})[slash + path] = verdict
 
+    shared = pages.sparkSession.sparkContext.broadcast(vocabulary() if terms is None else terms)
+
     @F.pandas_udf("rule string, verdict string")
     def decide(url: pd.Series, host: pd.Series, path: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, known = [], shared.value
         for u, h, p in zip(url, host, path):
             rule = fitting_rule(h, p, nested)
-            rows.append((rule, rules[rule] if rule else "block" if unwanted(u) else "allow"))
+            rows.append((rule, rules[rule] if rule else "block" if unwanted(u, known, soft_hits) else "allow"))
         return pd.DataFrame(rows, columns=["rule", "verdict"], dtype=object)
 
     url = F.coalesce(F.col(url_col), F.lit(""))
