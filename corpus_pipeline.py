@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, documents, data folder) and returns a DataFrame; :func:`run` writes every
-stage's result before the next one reads it, so a lost executor costs one stage at most.
+stage's result before the next one reads it, so a lost executor costs one stage at most. What only a
+finished stage needed is deleted.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.llm import exact_dedup, language, pseudonyms, queries, simhash
-from thermocline.llm.storage import materialise
+from thermocline.llm.storage import WrittenTables, materialise
 from thermocline.sources.tables import load
 
 
@@ -55,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; the packed pieces."""
     docs = load(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, data_dir), "corpus-pipeline/" + name.replace(" ", "-"))
+    with WrittenTables() as written:
+        for name, stage in STAGES:
+            docs = materialise(stage(spark, docs, data_dir), "corpus-pipeline/" + name.replace(" ", "-"))
+            written.keep_last(spark)
     return docs

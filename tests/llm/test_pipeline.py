@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from thermocline.llm import storage
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tokenizers, docs, no_docs):
@@ -22,6 +25,18 @@ def test_stages_keep_columns_and_clean_documents(spark, tokenizers, docs, no_doc
         assert packed.select("doc_id").distinct().count() == counts[4]
 
 
+def test_only_the_result_is_left(spark, tokenizers, docs, tmp_path):
+    docs.drop("keep_id").write.parquet(str(tmp_path / "documents.parquet"))
+    with storage.WrittenTables() as other:
+        before = storage.materialise(docs, "unrelated")
+        packed = corpus_pipeline.run(spark, str(tmp_path))
+        written = Path(packed.inputFiles()[0].removeprefix("file:")).parents[2]
+        assert [f.parts[-2] for f in written.glob("*/*") if f.is_dir()] == ["packing"]
+        assert packed.select("doc_id").distinct().count() > 40 and before.count() == docs.count()
+        other.keep_last(spark)
+        assert before.count() == docs.count()
+
+
 def test_documents_without_language_labels_stay(spark, docs, rows):
     kept = corpus_pipeline.identified_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {i for i, t, *_ in rows if any(c.isalpha() for c in t or "")}

@@ -2,11 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocline.session import run_dir
 
+_open: ContextVar[WrittenTables | None] = ContextVar("open", default=None)
+
+
+class WrittenTables:
+    """Knows the tables that :func:`materialise` writes while it is open, and deletes those no longer needed."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    def __enter__(self) -> WrittenTables:
+        self._outer = _open.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _open.reset(self._outer)
+
+    def add(self, folder: str) -> None:
+        self._folders.append(folder)
+
+    def keep_last(self, spark: SparkSession) -> None:
+        """Delete all tables but the one written last."""
+        *old, last = self._folders
+        for folder in old:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        self._folders = [last]
+
 
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
@@ -15,6 +44,8 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     executors that computed them are lost.
     """
     path = run_dir(df.sparkSession, job)
+    if written := _open.get():
+        written.add(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

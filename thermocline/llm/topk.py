@@ -135,7 +135,7 @@ def search(candidates: DataFrame, queries: DataFrame, k: int = 10, id_col: str =
     id that occurs several times is searched once, with its first vector in sorted order. Components
     beyond a shorter vector's end count as zero. Empty tables give an empty result.
     """
-    c = usable(candidates, id_col, vector_col, scale).withColumn("_class", length_class("_v"))
+    c = materialise(usable(candidates, id_col, vector_col, scale).withColumn("_class", length_class("_v")), "vectors-by-length")
     q = usable(queries, id_col, vector_col, scale).groupBy("_id").agg(F.min("_v").alias("_v"))
     # One row per length class, of which there are a few hundred at most, whatever the number of vectors.
     classes = c.groupBy("_class").agg(F.count(F.lit(1)), F.max(F.size("_v"))).collect() or [(-1, 0, 0)]
