@@ -67,7 +67,7 @@ def test_jump_alert_stream(spark, data, tmp_path):
     land = Landing(spark, data, str(tmp_path))
     land.run_in_two_parts(lambda s, o, c: jobs.run_jump_alert(spark, s, o, c))
     batch = R.jump_alerts(data).select("seq", "id", "previous", "current")
-    same_rows(jobs.append_result(spark, land.out), batch)
+    same_rows(jobs.jump_alert_result(spark, land.out), batch)
 
 
 def test_top_two_stream(spark, data, tmp_path):
@@ -81,7 +81,7 @@ def test_rolling_coldest_stream(spark, data, tmp_path):
     land.run_in_two_parts(lambda s, o, c: jobs.run_rolling_coldest(spark, s, o, c, max_files=1))
     batch = R.rolling_min_by(data).select("seq", "id", F.col("min_row.seq").alias("min_seq"),
                                            F.col("min_row.v").alias("min_temperature"))
-    same_rows(jobs.append_result(spark, land.out), batch)
+    same_rows(jobs.rolling_coldest_result(spark, land.out), batch)
 
 
 def test_upsert_stream_survives_a_replayed_batch(spark, sf001, data, tmp_path):

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from thermocline.functions.text import event_time_ok, java_split
 from thermocline.operators import watermarks as WM
 from thermocline.operators.projections import route_channels
+from thermocline.operators.rolling import jump_alerts, rolling_min_by
 from thermocline.operators.windows import delta_reducer
 from thermocline.schema import LINE_SCHEMA, READING_SCHEMA, WORD_LINE_SCHEMA
 from thermocline.sources.landing import parse_landing
 from thermocline.sources.topic import parse_topic_readings, topic_lines
-from thermocline.streaming import core, processors
+from thermocline.streaming import carried, core, processors
 
 
 def _readings(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -134,31 +135,54 @@ def side_channels_result(spark: SparkSession, out: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# --------------------------------------------------------------------------- stateful processors
+# --------------------------------------------------------------------------- prefixes in arrival order
+
+#: One remembered reading per sensor.
+REMEMBERED = "seq long, id string, temperature double, arrived_at timestamp"
+
+
+def _continued(readings: DataFrame, out: str, checkpoint: str, name: str, remember: Callable[[Column], Column],
+               result: Callable[[DataFrame], DataFrame]) -> None:
+    """Run ``result`` over every micro-batch, with one earlier reading per sensor in front of its rows.
+
+    The aggregate ``remember`` picks that reading among all so far; it lies in the checkpoint folder.
+    Rows of ``result`` that belong to it are left out. The batch operators split a busy sensor's rows
+    into chunks, so no task has to hold them all. Readings must arrive in order from one batch to the next.
+    """
+    rows = readings.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull()).select("seq", "id", "temperature", "arrived_at")
+
+    def step(df: DataFrame, before: carried.Tables, keep: Callable[[DataFrame], DataFrame]) -> tuple[carried.Tables, carried.Tables]:
+        both = keep(df.withColumn("_new", F.lit(True)).unionByName(before["remembered"].withColumn("_new", F.lit(False))))
+        remembered = both.groupBy("id").agg(remember(F.struct("seq", "temperature", "arrived_at")).alias("_r")).select("_r.seq", "id", "_r.temperature", "_r.arrived_at")
+        return {"remembered": remembered}, {name: result(both).filter("_new").drop("_new")}
+
+    carried.run(rows, out, checkpoint, {"remembered": REMEMBERED}, step)
+
 
 def run_rolling_coldest(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files: int | None = None) -> None:
-    """Per arriving reading, the sensor's coldest reading so far (state: one row per sensor)."""
-    core.use_rocksdb(spark)
-    s = (_readings(spark, source, max_files)
-         .filter(F.col("id").isNotNull() & F.col("temperature").isNotNull())
-         .select("id", "seq", "temperature", "arrived_at"))
-    out_df = s.groupBy("id").transformWithStateInPandas(
-        processors.ColdestSoFar(), "seq long, id string, min_seq long, min_temperature double", "Append", "None")
-    core.run_available(out_df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    """Per arriving reading, the sensor's coldest reading so far (state: that reading)."""
+    coldest = lambda row: F.min_by(row, F.struct("temperature", "arrived_at", "seq"))
+    _continued(_readings(spark, source, max_files), out, checkpoint, "coldest", coldest, lambda rows: rolling_min_by(rows, carry_cols=()).select(
+        "seq", "id", F.col("min_row.seq").alias("min_seq"), F.col("min_row.v").alias("min_temperature"), "_new"))
+
+
+def rolling_coldest_result(spark: SparkSession, out: str) -> DataFrame:
+    return core.read_epochs(spark, f"{out}/coldest").drop("epoch")
 
 
 def run_jump_alert(spark: SparkSession, source: str, out: str, checkpoint: str, threshold: float = 10.0,
                    max_files: int | None = None) -> None:
-    """Consecutive-jump alerts with the last temperature per sensor in keyed state."""
-    core.use_rocksdb(spark)
-    s = (_readings(spark, source, max_files)
-         .filter(F.col("id").isNotNull() & F.col("temperature").isNotNull())
-         .select("id", "seq", "temperature", "arrived_at"))
-    out_df = s.groupBy("id").transformWithStateInPandas(
-        processors.JumpAlert(threshold), "seq long, id string, previous double, current double", "Append", "None")
-    core.run_available(out_df.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    """Consecutive-jump alerts (state: each sensor's last reading)."""
+    _continued(_readings(spark, source, max_files), out, checkpoint, "alerts", lambda row: F.max_by(row, F.struct("arrived_at", "seq")),
+               lambda rows: jump_alerts(rows, threshold).select("seq", "id", "previous", "current", "_new"))
+
 
+def jump_alert_result(spark: SparkSession, out: str) -> DataFrame:
+    return core.read_epochs(spark, f"{out}/alerts").drop("epoch")
+
+
+# --------------------------------------------------------------------------- stateful processors
 
 def run_top_two(spark: SparkSession, source: str, out: str, checkpoint: str,
                 max_files: int | None = None) -> None:
