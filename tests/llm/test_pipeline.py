@@ -31,7 +31,7 @@ def test_only_the_result_is_left(spark, tokenizers, docs, tmp_path):
         before = storage.materialise(docs, "unrelated")
         packed = corpus_pipeline.run(spark, str(tmp_path))
         written = Path(packed.inputFiles()[0].removeprefix("file:")).parents[2]
-        assert [f.parts[-2] for f in written.glob("*/*") if f.is_dir()] == ["packing"]
+        assert {f.parts[-2] for f in written.glob("*/*") if f.is_dir()} == {"packing"}  # also of earlier runs
         assert packed.select("doc_id").distinct().count() > 40 and before.count() == docs.count()
         other.keep_last(spark)
         assert before.count() == docs.count()
