@@ -191,7 +191,7 @@ def _delta_fold_windows(spark: SparkSession, data_dir: str, size_us: int, slide_
     if slide_us is None:
         win, groups = W.event_windows_us(x, F.col("_ev"), size_us), ["id", "window_start_us"]
     else:
-        win, groups = W.event_window_blocks(x, "id", "_ev", size_us, slide_us), ["id", "_block", "window_start_us"]
+        win, groups = W.event_window_blocks(x, "id", "_ev", size_us, slide_us, rows=readings(spark, data_dir).count()), ["id", "_block", "window_start_us"]
     end = F.col("window_start_us") + F.lit(size_us)
     kept = win.filter(F.col("watermark_us").isNull() | (F.col("watermark_us") < end - F.lit(1000)))
     folded = W.fold_in_order(kept, groups, ARRIVAL, ["timestamp", "temperature"], W.delta_reducer())
