@@ -8,6 +8,7 @@ watermark of a row is the highest event time among earlier arrivals
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -369,14 +370,14 @@ HOP_COUNT_WINDOW_END_SQL = _count_window_sql(10, 4)
 
 # --------------------------------------------------------------------------- processing time
 
-def _processing(spark: SparkSession, data_dir: str, size: str, slide: str | None) -> DataFrame:
+def _processing(spark: SparkSession, data_dir: str, size: str) -> DataFrame:
     r = readings(spark, data_dir).filter(F.col("temperature").isNotNull())
-    return W.processing_windows(r, size, slide, "id", "arrived_at")
+    return W.processing_windows(r, size, None, "id", "arrived_at")
 
 
 def processing_tumbling_min(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
     """15 s processing-time windows per sensor: last arrival's timestamp, minimum temperature."""
-    g = _processing(spark, data_dir, size, None).groupBy("id", "window").agg(*W.last_min())
+    g = _processing(spark, data_dir, size).groupBy("id", "window").agg(*W.last_min())
     return g.select("id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "timestamp", "temperature")
 
@@ -384,14 +385,18 @@ def processing_tumbling_min(spark: SparkSession, data_dir: str, size: str = "15
 def processing_sliding_min(spark: SparkSession, data_dir: str, size: str = "15 seconds",
                            slide: str = "5 seconds") -> DataFrame:
     """15 s processing-time windows every 5 s per sensor: last arrival's timestamp, minimum."""
-    g = _processing(spark, data_dir, size, slide).groupBy("id", "window").agg(*W.last_min())
-    return g.select("id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "timestamp", "temperature")
+    size_us, slide_us = (pd.Timedelta(t) // pd.Timedelta(microseconds=1) for t in (size, slide))
+    r = readings(spark, data_dir).filter(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+    win = W.event_window_blocks(r.withColumn("_at", F.unix_micros("arrived_at")), "id", "_at", size_us, slide_us,
+                                rows=readings(spark, data_dir).count())
+    g = win.groupBy("id", "_block", "window_start_us").agg(*W.last_min())
+    return g.select("id", F.timestamp_micros("window_start_us").alias("window_start"),
+                    F.timestamp_micros(F.col("window_start_us") + F.lit(size_us)).alias("window_end"), "timestamp", "temperature")
 
 
 def processing_tumbling_avg(spark: SparkSession, data_dir: str, size: str = "15 seconds") -> DataFrame:
     """Mean temperature per sensor and 15 s processing-time window (mergeable sum and count)."""
-    g = _processing(spark, data_dir, size, None).groupBy("id", "window").agg(
+    g = _processing(spark, data_dir, size).groupBy("id", "window").agg(
         F.avg("temperature").alias("avg_temperature"))
     return g.select("id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "avg_temperature")
