@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from thermocline.operators import rolling as R
 from thermocline.operators import windows as W
 
 
@@ -13,3 +14,27 @@ def test_overlapping_windows_get_partitions_for_their_copies(spark):
     large = W.event_window_blocks(df, "id", "ev", 2_000_000, 500_000, rows=10_000_000)
     assert large.rdd.getNumPartitions() == 39  # four copies of every row, 2**20 in a partition
     assert sorted(large.collect()) == sorted(small.collect())
+
+
+def _readings(spark):
+    return spark.range(100).select(F.col("id").alias("seq"), F.when(F.col("id") >= 0, "a").alias("id"), F.col("id").alias("timestamp"),
+                                   F.col("id").cast("double").alias("temperature"), F.timestamp_seconds("id").alias("arrived_at"))
+
+
+def test_scans_and_their_groups_get_partitions_for_their_rows(spark):
+    df = _readings(spark)
+    for table in (R.rolling_min_by(df, target_rows=4), R.retract_count(df, target_rows=4), R.retract_average(df, target_rows=4),
+                  W.count_tumbling(df, 2, target_rows=4), W.row_blocks(df, 2, target_rows=4), W.sessionize(df, "id", "timestamp", 1, target_rows=4)):
+        assert table.rdd.getNumPartitions() == 25
+
+
+def test_periods_are_numbered_and_ended_across_chunks(spark):
+    rows = R.numbered_periods(_readings(spark).select("id", "arrived_at"), "id", "arrived_at", target_rows=4).orderBy("n").collect()
+    assert [r["n"] for r in rows] == list(range(1, 101))
+    assert [r["end"] for r in rows] == [r["arrived_at"] for r in rows[1:]] + [None]
+
+
+def test_only_the_last_of_equal_arrivals_counts(spark):
+    df = _readings(spark).withColumn("arrived_at", F.timestamp_seconds(F.floor(F.col("seq") / 2)))
+    rows = R.previous_value(df, target_rows=4, last_of_equal=True).orderBy("seq").collect()
+    assert [(r["seq"], r["previous"]) for r in rows] == [(s, s - 2.0 if s > 1 else None) for s in range(1, 100, 2)]
