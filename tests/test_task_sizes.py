@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from thermocline.functions.text import event_time_ok
 from thermocline.operators import rolling as R
 from thermocline.operators import windows as W
+from thermocline.sources.topic import parse_topic_readings
+from thermocline.streaming import keyed
 
 
 def test_overlapping_windows_get_partitions_for_their_copies(spark):
@@ -38,3 +41,25 @@ def test_only_the_last_of_equal_arrivals_counts(spark):
     df = _readings(spark).withColumn("arrived_at", F.timestamp_seconds(F.floor(F.col("seq") / 2)))
     rows = R.previous_value(df, target_rows=4, last_of_equal=True).orderBy("seq").collect()
     assert [(r["seq"], r["previous"]) for r in rows] == [(s, s - 2.0 if s > 1 else None) for s in range(1, 100, 2)]
+
+
+def test_messages_are_parsed_once_per_row(spark):
+    value = F.concat(F.lit("a,"), F.col("id") + 1_700_000_000, F.lit(",2.5")).cast("binary")
+    records = spark.range(3).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), value.alias("value"), F.timestamp_seconds("id").alias("timestamp"))
+    rows = parse_topic_readings(records)[0].filter(F.col("id").isNotNull() & event_time_ok("timestamp"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [tuple(r)[2:5] for r in rows.orderBy("offset").collect()] == [("a", 1_700_000_000 + k, 2.5) for k in range(3)]
+
+
+def test_trailing_means_of_a_busy_sensor_are_spread(spark):
+    rows = _readings(spark).select("id", "timestamp", "temperature", F.col("arrived_at").alias("event_ts"), F.lit(0).alias("partition"),
+                                   F.col("seq").alias("offset"), F.lit(False).alias("done"))
+    spark.conf.set("thermocline.scan.chunkRows", "4")
+    try:
+        means = keyed._trailing_means(rows, 2)
+        sizes = [n for n in means.rdd.glom().map(len).collect() if n]
+        found = [(r["cnt"], r["avg_temperature"]) for r in means.orderBy("offset").collect()]
+    finally:
+        spark.conf.unset("thermocline.scan.chunkRows")
+    assert max(sizes) < 50
+    assert found == [(1, 0.0), (2, 0.5)] + [(3, k - 1.0) for k in range(2, 100)]

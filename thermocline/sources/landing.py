@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.functions.text import parse_exact_csv_fields, parse_reading_fields
+from thermocline.functions.text import parse_exact_csv_fields, with_reading
 
 
 
@@ -39,7 +39,7 @@ def parse_landing(lines: DataFrame, keep: tuple[str, ...] = ("line_no", "file_na
     line (resent copies stay separate rows). Quarantine: every other line with its
     ``keep`` columns and text unchanged.
     """
-    parsed = lines.withColumn("_r", parse_reading_fields(line))
+    parsed = with_reading(lines, "_r", line)
     readings = parsed.filter(F.col("_r").isNotNull()).select(
         *[c for c in keep if c in lines.columns],
         F.col("_r.id").alias("id"), F.col("_r.timestamp").alias("timestamp"),

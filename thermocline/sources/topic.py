@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocline.functions.text import decode_utf8, parse_exact_csv_fields, parse_reading_fields
+from thermocline.functions.text import decode_utf8, parse_exact_csv_fields, with_parsed, with_reading
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
@@ -38,7 +38,7 @@ def parse_topic_readings(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Readings: ``partition, offset, id, timestamp, temperature, event_ts`` (the
     record time). Quarantine: ``partition, offset, value`` of undecodable records.
     """
-    parsed = records.withColumn("_r", parse_reading_fields(decode_utf8("value")))
+    parsed = with_reading(records, "_r", decode_utf8("value"))
     readings = parsed.filter(F.col("_r").isNotNull()).select(
         "partition", "offset", F.col("_r.id").alias("id"), F.col("_r.timestamp").alias("timestamp"),
         F.col("_r.temperature").alias("temperature"), F.col("timestamp").alias("event_ts"))
@@ -49,7 +49,7 @@ def parse_topic_readings(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def topic_csv_table(records: DataFrame) -> DataFrame:
     """Records read as a typed CSV table ``(id, timestamp, temperature)``: exactly three
     fields, an integer and a decimal number; other records are skipped."""
-    parsed = records.withColumn("_r", parse_exact_csv_fields(decode_utf8("value"), None, False))
+    parsed = with_parsed(records, "_r", parse_exact_csv_fields(decode_utf8("value"), None, False))
     return parsed.filter(F.col("_r").isNotNull()).select(
         "partition", "offset", F.col("_r.id").alias("id"), F.col("_r.timestamp").alias("timestamp"),
         F.col("_r.temperature").alias("temperature"))

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions import udf as U
-from thermocline.functions.text import csv_field, double_text, event_time_ok, parse_reading_fields
+from thermocline.functions.text import csv_field, double_text, event_time_ok, with_reading
 from thermocline.operators import watermarks as WM
 from thermocline.operators.alerts import Step
 from thermocline.operators.rolling import running_occurrences
+from thermocline.operators.windows import last_rows, row_blocks
 from thermocline.plans.ingest import LANDING_CSV_INGEST_SQL
 from thermocline.plans.words import tokens
 from thermocline.sources.landing import parse_landing
@@ -87,8 +88,10 @@ EVENT_ORDER = ("timestamp", *TOPIC_ORDER)
 
 
 def _trailing_means(rows: DataFrame, before: int) -> DataFrame:
-    frame = Window.partitionBy("id").orderBy(*EVENT_ORDER).rowsBetween(-before, 0)
-    return rows.withColumn("cnt", F.count(F.lit(1)).over(frame)).withColumn("avg_temperature", F.avg("temperature").over(frame))
+    frame = last_rows(before)
+    return (row_blocks(rows, before, order=EVENT_ORDER)
+            .withColumn("cnt", F.count(F.lit(1)).over(frame)).withColumn("avg_temperature", F.avg("temperature").over(frame))
+            .filter(~F.col("_copy")).drop("_n", "_block", "_copy"))
 
 
 def _mean_messages(rows: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def run_trailing_means(records: DataFrame, out: str, checkpoint: str, before: in
 
     def step(df: DataFrame, state: carried.Tables, keep) -> tuple[carried.Tables, carried.Tables]:
         newest = state["newest"].agg(F.max("event_us")).first()[0]
-        x = keep(WM.arrival_watermark(df, ev, delay_us, TOPIC_ORDER))
+        x = keep(WM.arrival_watermark(keep(df), ev, delay_us, TOPIC_ORDER))
         seen = [t for t in (newest, x.agg(F.max(ev)).first()[0]) if t is not None]
         mark = F.greatest("watermark_us", F.lit(None if newest is None else newest - delay_us).cast("long"))
         late = F.coalesce(ev <= mark, F.lit(False))
@@ -196,7 +199,7 @@ def run_hourly_rollup(lines: DataFrame, out: str, checkpoint: str) -> None:
     files correct earlier hours. Invalid lines and implausible times go to ``out/quarantine``.
     """
     core.use_rocksdb(lines.sparkSession)
-    parsed = lines.withColumn("_r", parse_reading_fields("line"))
+    parsed = with_reading(lines, "_r", "line")
     good = F.coalesce(event_time_ok("_r.timestamp"), F.lit(False))
     core.run_available(parsed.filter(~good).drop("_r").writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{checkpoint}/quarantine")
     new = parsed.filter(good).select("_r.id", "_r.timestamp", (F.col("_r.temperature") + 0.0).alias("temperature")).dropDuplicates()
