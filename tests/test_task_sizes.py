@@ -63,3 +63,9 @@ def test_trailing_means_of_a_busy_sensor_are_spread(spark):
         spark.conf.unset("thermocline.scan.chunkRows")
     assert max(sizes) < 50
     assert found == [(1, 0.0), (2, 0.5)] + [(3, k - 1.0) for k in range(2, 100)]
+
+
+def test_a_long_session_comes_in_one_row_per_chunk(spark):
+    parts = W.sessionize(_readings(spark), "id", "timestamp", 1, target_rows=4, parts=[F.count("seq").alias("n")]).collect()
+    assert {r["session_start"] for r in parts} == {0}
+    assert sum(r["n"] for r in parts) == 100 and max(r["n"] for r in parts) <= 5

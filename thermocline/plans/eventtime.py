@@ -289,9 +289,10 @@ def session_first_min(spark: SparkSession, data_dir: str, gap_s: int = 1) -> Dat
     """Per-sensor event-time sessions (gap 1 s): first arrival's timestamp, minimum temperature."""
     r = readings(spark, data_dir).filter(
         F.col("id").isNotNull() & F.col("temperature").isNotNull() & F.col("timestamp").isNotNull())
-    s = W.sessionize(r, "id", "timestamp", gap_s)
-    g = s.groupBy("id", "session_start").agg(F.max("timestamp").alias("_last"),
-                                             *W.first_min("timestamp", "temperature"))
+    s = W.sessionize(r, "id", "timestamp", gap_s, parts=[
+        F.max("timestamp").alias("_last"), F.min(F.struct(*ARRIVAL, "timestamp")).alias("_first"), F.min("temperature").alias("temperature")])
+    g = s.groupBy("id", "session_start").agg(F.max("_last").alias("_last"), F.min("_first")["timestamp"].alias("timestamp"),
+                                             F.min("temperature").alias("temperature"))
     return g.select("id", F.timestamp_seconds("session_start").alias("session_start"),
                     F.timestamp_seconds(F.col("_last") + gap_s).alias("session_end"),
                     "timestamp", "temperature")
