@@ -8,7 +8,7 @@ from thermocline.functions.text import event_time_ok
 from thermocline.operators import rolling as R
 from thermocline.operators import windows as W
 from thermocline.sources.topic import parse_topic_readings
-from thermocline.streaming import keyed
+from thermocline.streaming import jobs, keyed
 
 
 def test_overlapping_windows_get_partitions_for_their_copies(spark):
@@ -69,3 +69,11 @@ def test_a_long_session_comes_in_one_row_per_chunk(spark):
     parts = W.sessionize(_readings(spark), "id", "timestamp", 1, target_rows=4, parts=[F.count("seq").alias("n")]).collect()
     assert {r["session_start"] for r in parts} == {0}
     assert sum(r["n"] for r in parts) == 100 and max(r["n"] for r in parts) <= 5
+
+
+def test_windows_are_aggregated_without_sorting_their_rows(spark):
+    accepted = _readings(spark).select("id", F.lit(0).cast("long").alias("window_start_us"), "timestamp", "temperature",
+                                       F.lit("on_time").alias("class"), (F.col("seq") + 1).alias("position"))
+    windows = jobs._window_state(spark.createDataFrame([], jobs.WINDOW_STATE), accepted, ["id", "window_start_us"], F.lit(True))
+    assert "SortAggregate" not in windows._jdf.queryExecution().toString()
+    assert [(r["timestamp"], r["on_time_min"], r["fires"]) for r in windows.collect()] == [(99, 0.0, True)]
