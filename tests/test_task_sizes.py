@@ -77,3 +77,9 @@ def test_windows_are_aggregated_without_sorting_their_rows(spark):
     windows = jobs._window_state(spark.createDataFrame([], jobs.WINDOW_STATE), accepted, ["id", "window_start_us"], F.lit(True))
     assert "SortAggregate" not in windows._jdf.queryExecution().toString()
     assert [(r["timestamp"], r["on_time_min"], r["fires"]) for r in windows.collect()] == [(99, 0.0, True)]
+
+
+def test_the_last_row_of_each_chunk_is_marked(spark):
+    marked = R.previous_value(_readings(spark), target_rows=4, ends="last").filter("last").orderBy("seq").collect()
+    assert 25 <= len(marked) < 50
+    assert (marked[-1]["seq"], marked[-1]["previous"]) == (99, 98.0)
