@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from thermocline.functions.text import event_time_ok
 from thermocline.operators import rolling as R
 from thermocline.operators import windows as W
+from thermocline.operators.scan import KeyedScan
 from thermocline.sources.topic import parse_topic_readings
 from thermocline.streaming import jobs, keyed
 
@@ -83,3 +84,11 @@ def test_the_last_row_of_each_chunk_is_marked(spark):
     marked = R.previous_value(_readings(spark), target_rows=4, ends="last").filter("last").orderBy("seq").collect()
     assert 25 <= len(marked) < 50
     assert (marked[-1]["seq"], marked[-1]["previous"]) == (99, 98.0)
+
+
+def test_only_busy_keys_are_cut_into_chunks(spark):
+    quiet = _readings(spark).withColumn("id", F.col("seq").cast("string"))
+    scan = KeyedScan(_readings(spark).unionByName(quiet), ["id"], ["arrived_at", "seq"], target_rows=8)
+    assert {r["id"] for r in scan.summary(F.count("seq")).collect()} == {"a"}
+    chunks = {r["id"]: r["n"] for r in scan.rows.groupBy("id").agg(F.countDistinct("_chunk").alias("n")).collect()}
+    assert chunks.pop("a") >= 25 and set(chunks.values()) == {1}
