@@ -92,3 +92,12 @@ def test_only_busy_keys_are_cut_into_chunks(spark):
     assert {r["id"] for r in scan.summary(F.count("seq")).collect()} == {"a"}
     chunks = {r["id"]: r["n"] for r in scan.rows.groupBy("id").agg(F.countDistinct("_chunk").alias("n")).collect()}
     assert chunks.pop("a") >= 25 and set(chunks.values()) == {1}
+
+
+def _hashes_its_carry(table):
+    plan = table._jdf.queryExecution().toString()
+    return "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_counts_sort_their_rows_once(spark):
+    assert _hashes_its_carry(R.retract_count(_readings(spark), target_rows=4))
