@@ -101,3 +101,7 @@ def _hashes_its_carry(table):
 
 def test_counts_sort_their_rows_once(spark):
     assert _hashes_its_carry(R.retract_count(_readings(spark), target_rows=4))
+
+
+def test_rolling_minimum_sorts_its_rows_once(spark):
+    assert _hashes_its_carry(R.rolling_min_by(_readings(spark), target_rows=4))
