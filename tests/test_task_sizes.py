@@ -105,3 +105,7 @@ def test_counts_sort_their_rows_once(spark):
 
 def test_rolling_minimum_sorts_its_rows_once(spark):
     assert _hashes_its_carry(R.rolling_min_by(_readings(spark), target_rows=4))
+
+
+def test_row_blocks_sort_their_rows_once(spark):
+    assert _hashes_its_carry(W.row_blocks(_readings(spark), 2, target_rows=4))
