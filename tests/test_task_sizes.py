@@ -8,6 +8,7 @@ from thermocline.functions.text import event_time_ok
 from thermocline.operators import rolling as R
 from thermocline.operators import windows as W
 from thermocline.operators.scan import KeyedScan
+from thermocline.plans import eventtime
 from thermocline.sources.topic import parse_topic_readings
 from thermocline.streaming import jobs, keyed
 
@@ -72,6 +73,25 @@ def test_a_long_session_comes_in_one_row_per_chunk(spark):
     assert sum(r["n"] for r in parts) == 100 and max(r["n"] for r in parts) <= 5
 
 
+def test_sessions_of_equal_times_are_the_same_without_a_scan(spark):
+    times = [("a", 1), ("a", 1), ("a", 2), ("a", None), ("b", 2), (None, 2), (None, 2), (None, 5)]
+    df = spark.createDataFrame([(k, id_, t and t * 1000) for k, (id_, t) in enumerate(times)], "seq long, id string, time long")
+    scanned, grouped = (W.sessionize(df, "id", "time", 500, target_rows=2, step=step, rows=100) for step in (0, 1000))
+    assert grouped.rdd.getNumPartitions() == 50
+    assert sorted(grouped.select("seq", "session_start").collect()) == sorted(scanned.select("seq", "session_start").collect())
+
+
+def test_session_folds_read_the_readings_twice_after_measuring_them(spark, tmp_path):
+    _readings(spark).withColumn("timestamp", F.col("timestamp") + 1_700_000_000).write.parquet(f"{tmp_path}/readings.parquet")
+    spark.conf.set("thermocline.scan.chunkRows", "4")
+    try:
+        folds = eventtime.event_session_delta_fold(spark, str(tmp_path))
+        assert folds._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+        assert folds.count() == 100
+    finally:
+        spark.conf.unset("thermocline.scan.chunkRows")
+
+
 def test_windows_are_aggregated_without_sorting_their_rows(spark):
     accepted = _readings(spark).select("id", F.lit(0).cast("long").alias("window_start_us"), "timestamp", "temperature",
                                        F.lit("on_time").alias("class"), (F.col("seq") + 1).alias("position"))

Group sessions of equal times without a scan (event_session_delta_fold)

Symptom: event_session_delta_fold read the readings eight times and computed their watermarks four times.
Evidence: Finding sessions measured the chunks, counted the busy sensors and summarised them, each time from the scan up.
Fix: Event times are whole seconds, so with a gap of 500 ms only equal times share a session; the rows are shuffled once by sensor and time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1367 -> 831 s, shuffle 10.25 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 1.81 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6838 -> 3637 s, shuffle 58.44 -> 23.29 GB, spill 0.83 -> 0.47 GB, read 30.03 -> 10.85 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1320 -> 810 s, shuffle 10.09 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 1.79 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -39,15 +39,16 @@ def valid_event_seconds(df: DataFrame, field: str = "timestamp") -> DataFrame:
 
 def arrival_watermark(df: DataFrame, event_us: Column, delay_us: int, order: Sequence[str] = ARRIVAL,
                       advances: Column | None = None, out: str = "watermark_us",
-                      target_rows: int = DEFAULT_CHUNK_ROWS, position: str | None = None) -> DataFrame:
+                      target_rows: int = DEFAULT_CHUNK_ROWS, position: str | None = None,
+                      bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Add ``out``: highest ``event_us`` among earlier arrivals minus ``delay_us``.
 
     Only rows where ``advances`` holds move the watermark (a punctuated watermark);
     by default every row does. Null until some earlier row has moved it. ``position`` names
-    a column for the rows' numbers in arrival order, from 1.
+    a column for the rows' numbers in arrival order, from 1. ``bounds`` are the scan's, if known.
     """
     ev = event_us if advances is None else F.when(advances, event_us)
-    scan = KeyedScan(df.withColumn("_ev", ev), [], order, target_rows)
+    scan = KeyedScan(df.withColumn("_ev", ev), [], order, target_rows, bounds)
     carry = scan.carry(scan.summary(F.max("_ev").alias("_cmax"), F.count(F.lit(1)).alias("_cn")),
                        lambda w: [F.max("_cmax").over(w).alias("_carry_max"), F.sum("_cn").over(w).alias("_carry_n")])
     prior = F.greatest(F.col("_carry_max"), F.max("_ev").over(scan.within(None, -1)))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from thermocline.functions.text import event_time_ok
 from thermocline.operators import watermarks as WM
 from thermocline.operators import windows as W
+from thermocline.operators.scan import scan_bounds
 from thermocline.schema import ARRIVAL
 from thermocline.session import run_dir, use_utc
 from thermocline.sources.tables import readings
@@ -179,16 +180,18 @@ FROM c GROUP BY ALL
 
 # --------------------------------------------------------------------------- event-time windows
 
-def _event_rows(spark: SparkSession, data_dir: str, delay_s: float) -> DataFrame:
+def _event_rows(spark: SparkSession, data_dir: str, delay_s: float) -> tuple[DataFrame, int]:
+    """The valid readings with their watermark, and how many there are."""
     r = readings(spark, data_dir).filter(
         F.col("id").isNotNull() & F.col("temperature").isNotNull() & event_time_ok("timestamp"))
     ev = WM.seconds_to_micros("timestamp")
-    return WM.arrival_watermark(r, ev, int(delay_s * US)).withColumn("_ev", ev)
+    bounds = scan_bounds(r, ARRIVAL[0])
+    return WM.arrival_watermark(r, ev, int(delay_s * US), bounds=bounds).withColumn("_ev", ev), bounds[2]
 
 
 def _delta_fold_windows(spark: SparkSession, data_dir: str, size_us: int, slide_us: int | None,
                         delay_s: float) -> DataFrame:
-    x = _event_rows(spark, data_dir, delay_s)
+    x, _ = _event_rows(spark, data_dir, delay_s)
     if slide_us is None:
         win, groups = W.event_windows_us(x, F.col("_ev"), size_us), ["id", "window_start_us"]
     else:
@@ -248,9 +251,9 @@ def event_session_delta_fold(spark: SparkSession, data_dir: str, gap_s: float =
                              delay_s: float = 1000) -> DataFrame:
     """Per-sensor event-time sessions (gap 500 ms), late rows dropped, folded with ``delta``."""
     gap = int(gap_s * US)
-    x = _event_rows(spark, data_dir, delay_s)
+    x, rows = _event_rows(spark, data_dir, delay_s)
     kept = x.filter(F.col("watermark_us").isNull() | (F.col("watermark_us") < F.col("_ev") + F.lit(gap)))
-    s = W.sessionize(kept, "id", "_ev", gap)
+    s = W.sessionize(kept, "id", "_ev", gap, step=US, rows=rows)
     out = W.fold_in_order(s, ["id", "session_start"], ARRIVAL, ["timestamp", "temperature"],
                           W.delta_reducer(), extra=[F.max("_ev").alias("_last")])
     return out.select("id", F.timestamp_micros("session_start").alias("session_start"),
