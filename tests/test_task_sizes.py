@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from thermocline.functions.text import event_time_ok
 from thermocline.operators import rolling as R
+from thermocline.operators import watermarks as WM
 from thermocline.operators import windows as W
 from thermocline.operators.scan import KeyedScan
 from thermocline.plans import eventtime
@@ -73,6 +74,24 @@ def test_a_long_session_comes_in_one_row_per_chunk(spark):
     assert sum(r["n"] for r in parts) == 100 and max(r["n"] for r in parts) <= 5
 
 
+def test_watermarks_of_kept_rows_are_the_same_and_read_from_the_cache(spark):
+    df = _readings(spark).withColumn("timestamp", F.when(F.col("seq") % 7 > 0, F.col("timestamp") * 37 % 50)).withColumn("arrived_at", F.timestamp_seconds(F.floor(F.col("seq") / 3)))
+    ev, moves = WM.seconds_to_micros("timestamp"), F.col("seq") % 5 == 1
+    kept = []
+
+    def keep(table):
+        kept.append(table.persist())
+        return kept[-1]
+
+    found, base = (WM.arrival_watermark(df, ev, 1, advances=moves, position="n", target_rows=rows, keep=k) for rows, k in ((8, keep), (1000, None)))
+    leaves = found._jdf.queryExecution().withCachedData().collectLeaves()
+    assert {leaves.apply(k).nodeName().split()[0] for k in range(leaves.size())} == {"InMemoryRelation"}
+    columns = ("seq", "watermark_us", "n")
+    assert sorted(found.select(*columns).collect(), key=lambda r: r["seq"]) == sorted(base.select(*columns).collect(), key=lambda r: r["seq"])
+    for table in kept:
+        table.unpersist()
+
+
 def test_sessions_of_equal_times_are_the_same_without_a_scan(spark):
     times = [("a", 1), ("a", 1), ("a", 2), ("a", None), ("b", 2), (None, 2), (None, 2), (None, 5)]
     df = spark.createDataFrame([(k, id_, t and t * 1000) for k, (id_, t) in enumerate(times)], "seq long, id string, time long")

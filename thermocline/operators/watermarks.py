@@ -12,13 +12,13 @@ Times inside these operators are epoch microseconds (``long``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocline.functions.text import event_time_ok
-from thermocline.operators.scan import DEFAULT_CHUNK_ROWS, KeyedScan
+from thermocline.operators.scan import CHUNK, DEFAULT_CHUNK_ROWS, KeyedScan
 from thermocline.schema import ARRIVAL
 
 MICROS = 1_000_000
@@ -40,22 +40,31 @@ def valid_event_seconds(df: DataFrame, field: str = "timestamp") -> DataFrame:
 def arrival_watermark(df: DataFrame, event_us: Column, delay_us: int, order: Sequence[str] = ARRIVAL,
                       advances: Column | None = None, out: str = "watermark_us",
                       target_rows: int = DEFAULT_CHUNK_ROWS, position: str | None = None,
-                      bounds: tuple[int, int, int] | None = None) -> DataFrame:
+                      bounds: tuple[int, int, int] | None = None,
+                      keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``out``: highest ``event_us`` among earlier arrivals minus ``delay_us``.
 
     Only rows where ``advances`` holds move the watermark (a punctuated watermark);
     by default every row does. Null until some earlier row has moved it. ``position`` names
     a column for the rows' numbers in arrival order, from 1. ``bounds`` are the scan's, if known.
+    ``keep`` caches a table. With it the rows are kept once they are in order within their chunks, and
+    these are summarised from there instead of from ``df``.
     """
     ev = event_us if advances is None else F.when(advances, event_us)
     scan = KeyedScan(df.withColumn("_ev", ev), [], order, target_rows, bounds)
-    carry = scan.carry(scan.summary(F.max("_ev").alias("_cmax"), F.count(F.lit(1)).alias("_cn")),
+    inner = {"_prior": F.max("_ev").over(scan.within(None, -1)), "_row": F.row_number().over(scan.within())}
+    kept = None if keep is None else keep(scan.dealt.withColumns(inner))
+    carry = scan.carry(scan.summary(F.max("_ev").alias("_cmax"), F.count(F.lit(1)).alias("_cn"), source=kept),
                        lambda w: [F.max("_cmax").over(w).alias("_carry_max"), F.sum("_cn").over(w).alias("_carry_n")])
-    prior = F.greatest(F.col("_carry_max"), F.max("_ev").over(scan.within(None, -1)))
-    number = F.coalesce(F.col("_carry_n"), F.lit(0)) + F.row_number().over(scan.within())
-    return (scan.join(carry)
-            .withColumns({out: prior - F.lit(int(delay_us))} | ({position: number} if position else {}))
-            .drop("_ev", "_carry_max", "_carry_n", "_chunk"))
+    if kept is None:
+        x = scan.join(carry).withColumns(inner)
+    else:  # one small row per chunk; counting them fills the cache before the join reads it on both sides
+        carry = keep(carry)
+        carry.count()
+        x = kept.join(F.broadcast(carry), CHUNK, "left")
+    number = F.coalesce(F.col("_carry_n"), F.lit(0)) + F.col("_row")
+    return (x.withColumns({out: F.greatest("_carry_max", "_prior") - F.lit(int(delay_us))} | ({position: number} if position else {}))
+            .drop("_ev", "_carry_max", "_carry_n", "_prior", "_row", CHUNK))
 
 
 def tumbling_start_us(event_us: Column, size_us: int) -> Column:
